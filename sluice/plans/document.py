@@ -276,3 +276,26 @@ def check_document(body: str | Mapping, columns_of: Callable[[SourceSpec], T.Str
     if plan is None or defects:
         return plan, defects
     return plan, field_defects(plan, columns_of)
+
+
+def subset(body: str | Mapping, sources: set[str]) -> dict:
+    """The part of a document that concerns only the named sources.
+
+    Each dataflow keeps those sources and the steps and sinks whose input is
+    one of them; dataflows left without sources are dropped.
+    """
+    doc = parse(body)
+    flows = []
+    for flow in doc.get("dataflows", []):
+        kept = [s for s in flow.get("sources", []) if s.get("name") in sources]
+        if not kept:
+            continue
+        flows.append(
+            {
+                **flow,
+                "sources": kept,
+                "transformations": [t for t in flow.get("transformations", []) if (t.get("params") or {}).get("input") in sources],
+                "sinks": [s for s in flow.get("sinks", []) if s.get("input") in sources],
+            }
+        )
+    return {**doc, "dataflows": flows}
