@@ -11,11 +11,12 @@ object as its JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.files import CORRUPT
+from sluice.sources.files import CORRUPT, with_lineage
+from sluice.sources.paths import glob_escape
 
 BLANK = r"^[ \t\r\n]*$"
 _RECORD = "_record"
@@ -46,3 +47,20 @@ def parse_json_lines(df: DataFrame, schema: T.StructType, text: str = "text", ke
     records = F.when(parsed.isNull(), corrupt_row).otherwise(good_rows)
     out = df.filter(~is_blank(line)).select(*[F.col(k) for k in keep], F.explode(records).alias(_RECORD))
     return out.select(*[F.col(k) for k in keep], *[F.col(f"{_RECORD}.`{f.name}`").alias(f.name) for f in fields.fields], F.col(f"{_RECORD}.{CORRUPT}"))
+
+
+def scan_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Physical lines of files, with `source_file` (stem) and `file_name`.
+
+    Lines are split exactly as the JSON reader splits them, so parsing them
+    with `parse_json_lines` yields the same records; unlike a raw JSON scan,
+    this also allows queries about corrupt lines alone.
+    """
+    return with_lineage(spark.read.text([glob_escape(f) for f in files]), keep_file_name=True).withColumnRenamed("value", "text")
+
+
+def corrupt_lines(lines: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Lines that are not blank and are neither one JSON object nor an array of objects."""
+    line = F.col(text)
+    parsed = F.from_json(line, T.ArrayType(T.StructType([T.StructField("_any", T.StringType())])), {"mode": "PERMISSIVE"})
+    return lines.filter(~is_blank(line) & parsed.isNull()).select(*[F.col(k) for k in (keep or [])], line.alias(CORRUPT))
