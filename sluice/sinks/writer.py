@@ -153,8 +153,22 @@ def _staged_stems(fs: FileSystem, staging: str) -> dict[int, dict[str, list[str]
     return found
 
 
-def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str]) -> Written:
+def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], tag: str | None = None) -> Written:
     final = target.path.rstrip("/") + "/" + stem
+    if tag is not None and target.mode == APPEND:
+        # A tagged write (e.g. one streaming batch) may be retried: files this
+        # same write published on an earlier attempt are replaced, not doubled.
+        prefix = f"{tag}-"
+        if fs.exists(final):
+            for old in fs.list(final):
+                if old.name.startswith(prefix):
+                    fs.delete(old.path)
+        fs.mkdirs(final)
+        for folder in staged:
+            for part in fs.list(folder):
+                if not part.name.startswith(("_", ".")):
+                    fs.rename(part.path, final + "/" + prefix + part.name)
+        return Written(target.path, stem, target.status, "appended")
     if target.mode == OVERWRITE:
         if fs.exists(final):
             fs.delete(final)
@@ -179,11 +193,14 @@ def write_targets(
     frames: Sequence[DataFrame],
     targets: Sequence[Target],
     stems_read: Iterable[str] = (),
+    tag: str | None = None,
 ) -> list[Written]:
     """Write the frames of one source to all of its sink targets.
 
     `frames` carry `source_file` (the stem). `stems_read` are the stems of the
-    files this run read, used by `clear_stale` targets.
+    files this run read, used by `clear_stale` targets. `tag` names the write
+    (such as a streaming batch id) so that a retried APPEND write replaces its
+    own earlier files instead of adding them twice.
     """
     if not targets:
         return []
@@ -210,7 +227,7 @@ def write_targets(
         for tid, target in enumerate(targets):
             stems = staged.get(tid, {})
             for stem in sorted(stems):
-                written.append(_publish(fs, target, stem, stems[stem]))
+                written.append(_publish(fs, target, stem, stems[stem], tag))
             if target.mode == OVERWRITE and target.clear_stale:
                 for stem in sorted(set(stems_read) - set(stems)):
                     final = target.path.rstrip("/") + "/" + stem

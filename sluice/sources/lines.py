@@ -31,10 +31,19 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK)
 
 
-def parse_json_lines(df: DataFrame, schema: T.StructType, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def parse_json_lines(
+    df: DataFrame,
+    schema: T.StructType,
+    text: str = "text",
+    keep: list[str] | None = None,
+    position: str | None = None,
+) -> DataFrame:
     """One row per record of each line, with the declared fields and `_corrupt_record`.
 
-    `keep` names columns of `df` carried to every record of their line.
+    `keep` names columns of `df` carried to every record of their line. With
+    `position`, every line is kept: records get their 0-based position in the
+    line in that column, and a line with no record (blank or `[]`) gives one
+    row whose position is null, so lines can be counted next to records.
     """
     fields = record_schema(schema)
     keep = list(keep or [])
@@ -45,8 +54,24 @@ def parse_json_lines(df: DataFrame, schema: T.StructType, text: str = "text", ke
     )
     good_rows = F.transform(parsed, lambda r: F.struct(*[r[f.name].alias(f.name) for f in fields.fields], F.lit(None).cast("string").alias(CORRUPT)))
     records = F.when(parsed.isNull(), corrupt_row).otherwise(good_rows)
-    out = df.filter(~is_blank(line)).select(*[F.col(k) for k in keep], F.explode(records).alias(_RECORD))
-    return out.select(*[F.col(k) for k in keep], *[F.col(f"{_RECORD}.`{f.name}`").alias(f.name) for f in fields.fields], F.col(f"{_RECORD}.{CORRUPT}"))
+    if position is None:
+        out = df.filter(~is_blank(line)).select(*[F.col(k) for k in keep], F.explode(records).alias(_RECORD))
+        pos = []
+    else:
+        records = F.when(is_blank(line), F.array().cast(T.ArrayType(good_rows_type(fields)))).otherwise(records)
+        out = df.select(*[F.col(k) for k in keep], F.posexplode_outer(records).alias(position, _RECORD))
+        pos = [F.col(position)]
+    return out.select(
+        *[F.col(k) for k in keep],
+        *pos,
+        *[F.col(f"{_RECORD}.`{f.name}`").alias(f.name) for f in fields.fields],
+        F.col(f"{_RECORD}.{CORRUPT}"),
+    )
+
+
+def good_rows_type(fields: T.StructType) -> T.StructType:
+    """Element type of the per-line record array."""
+    return T.StructType(list(fields.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
 def scan_lines(spark: SparkSession, files: list[str]) -> DataFrame:
