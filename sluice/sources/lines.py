@@ -6,7 +6,9 @@ record, a one-line array of objects yields one record per element, and any
 other line yields one record whose fields are null and whose text is kept in
 `_corrupt_record`. Fields are typed by a declared schema, so no inference
 pass is needed; a declared text field receives a number, boolean, array or
-object as its JSON text.
+object as its JSON text. Two renderings differ from the file reader, which
+keeps the line's own text: nested values come in compact form, and numbers
+in canonical form (12.50 as 12.5, 1e3 as 1000.0).
 """
 
 from __future__ import annotations
