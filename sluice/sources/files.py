@@ -31,6 +31,9 @@ JSON = "JSON"
 CSV = "CSV"
 FORMATS = (JSON, CSV)
 
+# A null marker no CSV field holds, so that only unquoted empty fields read as null.
+CSV_NULL_MARKER = "\u0000"
+
 SCOPE_SOURCE = "SOURCE"
 SCOPE_FILE = "FILE"
 SCOPES = (SCOPE_SOURCE, SCOPE_FILE)
@@ -54,7 +57,14 @@ def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None):
     if fmt == JSON:
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     elif fmt == CSV:
-        reader = reader.option("header", True).option("mode", "PERMISSIVE").option("multiLine", True)
+        # An unquoted empty field is null and a quoted "" is the empty string:
+        # Spark's default null marker ("") would turn both into null.
+        reader = (
+            reader.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("multiLine", True)
+            .option("nullValue", CSV_NULL_MARKER)
+        )
     else:
         raise ValueError(f"unknown source format {fmt!r}")
     if schema is not None:
