@@ -43,25 +43,33 @@ class RunResult:
 
 
 class SchemaCache:
-    """Columns of each source path as read, inferred once per path and scope."""
+    """Columns of each source path as read, inferred once per path.
+
+    The frames built for inference are kept, so a run after the check reuses
+    the same scans (file listing and inferred schema) instead of listing and
+    inferring again. A cache describes the files as they were when first read.
+    """
 
     def __init__(self, spark: SparkSession, base: str | None):
         self.spark = spark
         self.base = base
-        self._cache: dict[tuple, T.StructType | None] = {}
+        self._frames: dict[tuple, list[DataFrame] | None] = {}
 
-    def __call__(self, source: SourceSpec) -> T.StructType | None:
+    def frames(self, source: SourceSpec) -> list[DataFrame] | None:
+        """The source read with types merged over its files; None if its path is missing."""
         key = (source.path, source.fmt)
-        if key not in self._cache:
+        if key not in self._frames:
             path = join(self.base, source.path)
             fs = FileSystem(self.spark, path)
-            if not fs.exists(path):
-                self._cache[key] = None
-            else:
-                frames = read_source(self.spark, path, source.fmt)
-                schema = frames[0].schema if frames else T.StructType()
-                self._cache[key] = T.StructType([f for f in schema.fields if f.name != SOURCE_FILE])
-        return self._cache[key]
+            self._frames[key] = read_source(self.spark, path, source.fmt) if fs.exists(path) else None
+        return self._frames[key]
+
+    def __call__(self, source: SourceSpec) -> T.StructType | None:
+        frames = self.frames(source)
+        if frames is None:
+            return None
+        schema = frames[0].schema if frames else T.StructType()
+        return T.StructType([f for f in schema.fields if f.name != SOURCE_FILE])
 
 
 def plan_document(spark: SparkSession, body, base: str | None = None, columns_of=None) -> Plan:
@@ -90,8 +98,8 @@ def run_dataflows(
     given, else against `base`.
     """
     inputs = dict(inputs or {})
-    if columns_of is None:
-        cache = SchemaCache(spark, base)
+    cache = columns_of if isinstance(columns_of, SchemaCache) else SchemaCache(spark, base)
+    if columns_of is None or columns_of is cache:
 
         def columns_of(src: SourceSpec):
             if src.name in inputs:
@@ -109,13 +117,12 @@ def run_dataflows(
         path = join(base, src.path)
         files = list_data_files(spark, path)
         result.stems_read[src.name] = sorted({stem_of(f.rsplit("/", 1)[-1]) for f in files})
-        if src.fmt == CSV or src.scope == SCOPE_FILE:
-            # CSV sources are read as text, named by their header line.
-            frames = read_source(spark, path, src.fmt, scope=src.scope if src.fmt != CSV else SCOPE_SOURCE)
+        if src.scope == SCOPE_FILE and src.fmt != CSV:
+            frames = read_source(spark, path, src.fmt, scope=SCOPE_FILE)
         else:
-            # The schema inferred while checking the document is reused.
-            known = columns_of(src)
-            frames = read_source(spark, path, src.fmt, schema=known if known is not None and known.fields else None)
+            # The scans built while checking the document are reused; CSV
+            # sources are read as text, named by their header line.
+            frames = list(cache.frames(src) or [])
         result.frames[src.name] = frames
 
     for name, frames in result.frames.items():

@@ -23,6 +23,7 @@ OVERWRITE job replaces whatever the stopped run moved.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -42,6 +43,7 @@ SAVE_MODES = (OVERWRITE, APPEND)
 
 TARGET = "_sink_target"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+PUBLISH_THREADS = 16
 
 
 @dataclass(frozen=True)
@@ -154,37 +156,27 @@ def _staged_stems(fs: FileSystem, staging: str) -> dict[int, dict[str, list[str]
 
 
 def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], tag: str | None = None) -> Written:
+    """Move one stem's staged parts into <path>/<stem> (the target folder exists)."""
     final = target.path.rstrip("/") + "/" + stem
-    if tag is not None and target.mode == APPEND:
-        # A tagged write (e.g. one streaming batch) may be retried: files this
-        # same write published on an earlier attempt are replaced, not doubled.
-        prefix = f"{tag}-"
-        if fs.exists(final):
-            for old in fs.list(final):
-                if old.name.startswith(prefix):
-                    fs.delete(old.path)
-        fs.mkdirs(final)
-        for folder in staged:
-            for part in fs.list(folder):
-                if not part.name.startswith(("_", ".")):
-                    fs.rename(part.path, final + "/" + prefix + part.name)
-        return Written(target.path, stem, target.status, "appended")
     if target.mode == OVERWRITE:
-        if fs.exists(final):
-            fs.delete(final)
-        fs.mkdirs(target.path)
-        first, rest = staged[0], staged[1:]
-        fs.rename(first, final)
-        for extra in rest:
+        fs.delete(final)
+        fs.rename(staged[0], final)
+        for extra in staged[1:]:
             for part in fs.list(extra):
                 fs.rename(part.path, final + "/" + part.name)
         return Written(target.path, stem, target.status, "replaced")
+    prefix = "" if tag is None else f"{tag}-"
+    if tag is not None and fs.exists(final):
+        # A tagged write (one streaming batch) may be retried: files the same
+        # write published on an earlier attempt are replaced, not doubled.
+        for old in fs.list(final):
+            if old.name.startswith(prefix):
+                fs.delete(old.path)
     fs.mkdirs(final)
     for folder in staged:
         for part in fs.list(folder):
-            if part.name.startswith(("_", ".")):
-                continue
-            fs.rename(part.path, final + "/" + part.name)
+            if not part.name.startswith(("_", ".")):
+                fs.rename(part.path, final + "/" + prefix + part.name)
     return Written(target.path, stem, target.status, "appended")
 
 
@@ -224,15 +216,19 @@ def write_targets(
                 for tid, stems in _staged_stems(fs, group.path).items():
                     for stem, folders in stems.items():
                         staged.setdefault(tid, {}).setdefault(stem, []).extend(folders)
+        moves = []
         for tid, target in enumerate(targets):
             stems = staged.get(tid, {})
-            for stem in sorted(stems):
-                written.append(_publish(fs, target, stem, stems[stem], tag))
+            if stems:
+                fs.mkdirs(target.path)
+            moves.extend((target, stem, stems[stem]) for stem in sorted(stems))
+        # Moves are metadata operations; they run concurrently from the driver.
+        with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+            written.extend(pool.map(lambda m: _publish(fs, m[0], m[1], m[2], tag), moves))
+        for tid, target in enumerate(targets):
             if target.mode == OVERWRITE and target.clear_stale:
-                for stem in sorted(set(stems_read) - set(stems)):
-                    final = target.path.rstrip("/") + "/" + stem
-                    if fs.exists(final):
-                        fs.delete(final)
+                for stem in sorted(set(stems_read) - set(staged.get(tid, {}))):
+                    if fs.delete(target.path.rstrip("/") + "/" + stem):
                         written.append(Written(target.path, stem, target.status, "cleared"))
     finally:
         if fs.exists(staging):

@@ -80,8 +80,9 @@ class FileSystem:
     def create_empty(self, path: str) -> None:
         self._fs.create(self._path(path), False).close()
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    def delete(self, path: str) -> bool:
+        """Remove a file or folder tree; False when nothing was there."""
+        return bool(self._fs.delete(self._path(path), True))
 
     def rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._path(src), self._path(dst)):
