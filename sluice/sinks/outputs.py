@@ -26,17 +26,20 @@ def folder_of(file_path: Column) -> Column:
 
 
 def read_output(spark: SparkSession, path: str, fmt: str = JSON, schema: T.StructType | None = None) -> DataFrame | None:
-    """Rows written under a sink path, with `source_file` (the stem) and `part_file`."""
-    folders = [glob_escape(f) for _, f in stem_folders(spark, path)]
-    if not folders:
+    """Rows written under a sink path, with `source_file` (the stem) and `part_file`.
+
+    The sink path is read as one root, files found recursively (hidden staging
+    folders are skipped), so listing costs one pass however many stems exist.
+    """
+    if not stem_folders(spark, path):
         return None
-    reader = spark.read
+    reader = spark.read.option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == JSON:
-        df = reader.json(folders)
+        df = reader.json(glob_escape(path))
     elif fmt == CSV:
-        df = reader.option("header", True).option("multiLine", True).csv(folders)
+        df = reader.option("header", True).option("multiLine", True).csv(glob_escape(path))
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return df.withColumn(SOURCE_FILE, folder_of(F.col("_metadata.file_path"))).withColumn(
@@ -46,10 +49,9 @@ def read_output(spark: SparkSession, path: str, fmt: str = JSON, schema: T.Struc
 
 def read_output_lines(spark: SparkSession, path: str) -> DataFrame | None:
     """Physical lines written under a sink path: (source_file, part_file, line)."""
-    folders = [glob_escape(f) for _, f in stem_folders(spark, path)]
-    if not folders:
+    if not stem_folders(spark, path):
         return None
-    df = spark.read.text(folders)
+    df = spark.read.option("recursiveFileLookup", True).text(glob_escape(path))
     return df.select(
         folder_of(F.col("_metadata.file_path")).alias(SOURCE_FILE),
         F.col("_metadata.file_name").alias(PART_FILE),
