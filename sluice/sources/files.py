@@ -15,7 +15,6 @@ that each distinct schema is one plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,13 +107,6 @@ def infer_schema(spark: SparkSession, files: Sequence[str], fmt: str = JSON) ->
     return reader.json(paths).schema
 
 
-def file_schemas(spark: SparkSession, files: Sequence[str], fmt: str = JSON, parallelism: int = 8) -> dict[str, T.StructType]:
-    """Each file's own inferred schema; files are inferred concurrently."""
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(files)))) as pool:
-        schemas = list(pool.map(lambda f: infer_schema(spark, [f], fmt), files))
-    return dict(zip(files, schemas))
-
-
 def read_source(
     spark: SparkSession,
     path: str,
@@ -136,6 +128,9 @@ def read_source(
         return []
     if schema is not None or scope == SCOPE_SOURCE:
         return [read_files(spark, files, fmt, schema, keep_file_name)]
+    # Imported here: shapes builds on this module's readers.
+    from sluice.sources.shapes import file_schemas
+
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for f, s in file_schemas(spark, files, fmt).items():
         groups.setdefault(s.json(), (s, []))[1].append(f)

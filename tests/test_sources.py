@@ -98,3 +98,48 @@ def test_corrupt_column_is_kept(spark, tmp_dir):
     write(tmp_dir, "a.json", ['{"age": 1}', "{bad"])
     df = read_source(spark, tmp_dir)[0]
     assert CORRUPT in df.columns
+
+
+def test_per_file_schemas_equal_one_inference_per_file(spark, tmp_dir):
+    from sluice.sources.files import infer_schema
+    from sluice.sources.shapes import file_schemas
+
+    # Made-up files whose types drift: ints with "", ints with text, nested
+    # empty strings, mixed arrays, corrupt lines, empty files.
+    contents = {
+        "ints.json": ['{"age": 1}', '{"age": 2, "tags": ["a"]}'],
+        "ints_empty.json": ['{"age": 1}', '{"age": ""}'],
+        "ints_text.json": ['{"age": 1}', '{"age": "x"}'],
+        "fraction.json": ['{"age": 1}', '{"age": 2.5}'],
+        "nested_empty.json": ['{"addr": {"zip": 5}}', '{"addr": {"zip": ""}}'],
+        "nested_text.json": ['{"addr": {"zip": 5}}', '{"addr": {"zip": "x"}}'],
+        "mixed_array.json": ['{"tags": [1, "a"]}'],
+        "mixed_array2.json": ['{"tags": [1, 2.5]}'],
+        "corrupt.json": ['{"age": 1}', "{bad"],
+        "arrays.json": ['[{"a": 1}, {"b": "x"}]', "[]", "{}"],
+        "empty.json": [],
+        "only_null.json": ['{"age": null}'],
+    }
+    files = []
+    for name, lines in contents.items():
+        write(tmp_dir, name, lines)
+        files.append(f"file:{tmp_dir}/{name}")
+    got = file_schemas(spark, files)
+    for f in files:
+        assert got[f] == infer_schema(spark, [f]), f
+    clear = [f for f in files if "mixed_array" not in f and "nested_empty" not in f]
+    from sluice.sources.shapes import infer_types
+
+    assert infer_types(spark, clear)[1] == infer_schema(spark, clear)
+    more = {
+        "deep.json": ['{"a": {"b": [{"c": 1}, {"d": "x"}]}, "e": []}', '{"a": {"b": [{"c": 2.5}]}, "e": [null], "f": {}}'],
+        "bools.json": ['{"t": true}', '{"t": 1}', '{"u": [true]}', '{"u": ["x"]}'],
+        "big.json": ['{"n": 9223372036854775807}', '{"n": 1.5}', '{"m": 1.0}'],
+        "keys.json": ['{"a.b": 1, "x y": "s", "c:d": [1], "`q": true, "a": 2}'],
+    }
+    for name, lines in more.items():
+        write(tmp_dir, name, lines)
+    extra = [f"file:{tmp_dir}/{n}" for n in more]
+    got = file_schemas(spark, extra)
+    for f in extra:
+        assert got[f] == infer_schema(spark, [f]), f
