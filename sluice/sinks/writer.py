@@ -23,6 +23,7 @@ OVERWRITE job replaces whatever the stopped run moved.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -105,6 +106,13 @@ def _routed(df: DataFrame, targets: Sequence[Target], ids: Sequence[int]) -> Dat
     return fanned
 
 
+def _json_text(data: DataFrame) -> DataFrame:
+    """Rows as JSON Lines text, typed as their own frame types (nulls left out)."""
+    payload = [column(c) for c in data.columns if c not in (TARGET, SOURCE_FILE)]
+    options = {"timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
+    return data.select(TARGET, SOURCE_FILE, F.to_json(F.struct(*payload), options).alias("value"))
+
+
 def _write_group(
     spark: SparkSession,
     frames: Sequence[DataFrame],
@@ -115,12 +123,19 @@ def _write_group(
     single_file: bool,
     staging: str,
 ) -> None:
-    for n, df in enumerate(frames):
+    routed = []
+    for df in frames:
         data = _routed(df, targets, ids)
         if drop_errors and ERRORS in data.columns:
             data = data.drop(ERRORS)
-        if fmt == CSV:
-            data = csv_ready(data)
+        routed.append(csv_ready(data) if fmt == CSV else data)
+    if fmt == JSON and len(routed) > 1:
+        # Frames typed per file (schema scope FILE) differ in columns and
+        # types: each is rendered as JSON text with its own types, and the
+        # texts are written together in one job.
+        routed = [reduce(lambda a, b: a.unionByName(b), [_json_text(d) for d in routed])]
+        fmt = "TEXT"
+    for n, data in enumerate(routed):
         if single_file:
             data = data.repartition(TARGET, SOURCE_FILE)
         writer = (
@@ -132,6 +147,8 @@ def _write_group(
         out = f"{staging}/frame={n}"
         if fmt == JSON:
             writer.json(out)
+        elif fmt == "TEXT":
+            writer.text(out)
         else:
             writer.option("header", True).csv(out)
 
