@@ -51,9 +51,13 @@ def existing_errors(df: DataFrame) -> Column:
 
 
 def new_errors(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Array of the messages of failing pairs, in pair order."""
-    checks = [F.when(failure(df.schema, field, check), F.lit(message(field, check))) for field, check in pairs]
-    return F.filter(F.array(*checks), lambda m: m.isNotNull())
+    """Array of the messages of failing pairs, in pair order.
+
+    Passing pairs give '' and are removed (a message is never empty); unlike a
+    lambda filter, this keeps the projection inside whole-stage code generation.
+    """
+    checks = [F.when(failure(df.schema, field, check), F.lit(message(field, check))).otherwise(F.lit("")) for field, check in pairs]
+    return F.array_remove(F.array(*checks), "")
 
 
 def validate_fields(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:

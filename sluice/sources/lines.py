@@ -50,12 +50,13 @@ def parse_json_lines(
     fields = record_schema(schema)
     keep = list(keep or [])
     line = F.col(text)
-    parsed = F.from_json(line, T.ArrayType(fields), {"mode": "PERMISSIVE"})
+    # Parsed straight into the record type: `_corrupt_record` is never a key
+    # of a good record, so it stays null there.
+    parsed = F.from_json(line, T.ArrayType(good_rows_type(fields)), {"mode": "PERMISSIVE"})
     corrupt_row = F.array(
         F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields.fields], line.alias(CORRUPT))
     )
-    good_rows = F.transform(parsed, lambda r: F.struct(*[r[f.name].alias(f.name) for f in fields.fields], F.lit(None).cast("string").alias(CORRUPT)))
-    records = F.when(parsed.isNull(), corrupt_row).otherwise(good_rows)
+    records = F.when(parsed.isNull(), corrupt_row).otherwise(parsed)
     if position is None:
         out = df.filter(~is_blank(line)).select(*[F.col(k) for k in keep], F.explode(records).alias(_RECORD))
         pos = []
