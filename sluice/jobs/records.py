@@ -502,3 +502,39 @@ SELECT CAST(n_nationkey AS INTEGER) AS n_nationkey, n_name,
        coalesce(age_not_int, 0)::BIGINT AS age_not_int
 FROM nation LEFT JOIN g ON n_nationkey = c_nationkey
 """
+
+
+# --- why ages fail IS_INT ----------------------------------------------------
+
+# Failure kinds of a text age, tried in this order; the first that matches names it.
+_OUTER = r"[\x00-\x20\x7F]*"
+AGE_FAILURE_KINDS = [
+    ("blank", rf"\A{_OUTER}\z"),
+    ("exponent", rf"\A{_OUTER}[+-]?[0-9]*\.?[0-9]+[eE][+-]?[0-9]+{_OUTER}\z"),
+    ("hex", rf"\A{_OUTER}[+-]?0[xX][0-9a-fA-F]+{_OUTER}\z"),
+    ("non_ascii_digits", r"[^\x00-\x7F]"),
+    ("out_of_range", INT_TEXT_SHAPE),
+    ("word", r"[A-Za-z]"),
+]
+
+
+def age_rejection_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why text ages fail IS_INT: records per failure kind, with the smallest example."""
+    df = records(spark, tables_dir).filter(~int_text_passes(F.col("age")))
+    kind = F.when(F.col("age").isNull(), F.lit("null")).when(F.col("age") == "", F.lit("empty"))
+    for name, pattern in AGE_FAILURE_KINDS:
+        kind = kind.when(F.col("age").rlike(pattern), F.lit(name))
+    kind = kind.otherwise(F.lit("other"))
+    return df.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("records"), F.min("age").alias("example"))
+
+
+_DUCK_KIND = (
+    "CASE WHEN age IS NULL THEN 'null' WHEN age = '' THEN 'empty' "
+    + " ".join(f"WHEN regexp_matches(age, '{p}') THEN '{n}'" for n, p in AGE_FAILURE_KINDS)
+    + " ELSE 'other' END"
+)
+
+AGE_REJECTION_KINDS_SQL = f"""
+SELECT {_DUCK_KIND} AS kind, count(*) AS records, min(age) AS example
+FROM person_records WHERE NOT {_duck_is_int('age')} GROUP BY 1
+"""

@@ -29,6 +29,7 @@ SQL_JOBS = {
     records.valid_age_histogram: records.VALID_AGE_HISTOGRAM_SQL,
     records.record_duplicates: records.RECORD_DUPLICATES_SQL,
     records.customer_rejections: records.CUSTOMER_REJECTIONS_SQL,
+    records.age_rejection_kinds: records.AGE_REJECTION_KINDS_SQL,
     records.customer_rejections_by_nation: records.CUSTOMER_REJECTIONS_BY_NATION_SQL,
     landing.file_stems: landing.FILE_STEMS_SQL,
     landing.stale_stems: landing.STALE_STEMS_SQL,
