@@ -8,7 +8,9 @@ under the first target path. The staged stem folders are then moved into
 
 * OVERWRITE replaces only the stems that received rows; other stems keep
   their old files. With `clear_stale`, stems of this run's input files that
-  now route nothing lose their old folder.
+  now route nothing lose their old folder. Replaced output is never deleted:
+  it moves to the hidden folder `<path>/_replaced-<run>/<stem>/`, out of
+  readers' sight, for an operator to inspect or purge.
 * APPEND adds this run's part file next to the existing ones.
 * A stem with no routed rows gets no folder.
 
@@ -172,11 +174,19 @@ def _staged_stems(fs: FileSystem, staging: str) -> dict[int, dict[str, list[str]
     return found
 
 
-def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], tag: str | None = None) -> Written:
+def _set_aside(fs: FileSystem, target: Target, stem: str, path: str, run: str) -> None:
+    """Move older output out of view into <path>/_replaced-<run>/<stem>/ (never deleted)."""
+    keep = f"{target.path.rstrip('/')}/_replaced-{run}/{stem}"
+    fs.mkdirs(keep)
+    fs.rename(path, keep + "/" + path.rstrip("/").rsplit("/", 1)[-1])
+
+
+def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], run: str, tag: str | None = None) -> Written:
     """Move one stem's staged parts into <path>/<stem> (the target folder exists)."""
     final = target.path.rstrip("/") + "/" + stem
     if target.mode == OVERWRITE:
-        fs.delete(final)
+        if fs.exists(final):
+            _set_aside(fs, target, stem, final, run)
         fs.rename(staged[0], final)
         for extra in staged[1:]:
             for part in fs.list(extra):
@@ -185,10 +195,10 @@ def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], tag:
     prefix = "" if tag is None else f"{tag}-"
     if tag is not None and fs.exists(final):
         # A tagged write (one streaming batch) may be retried: files the same
-        # write published on an earlier attempt are replaced, not doubled.
+        # write published on an earlier attempt are set aside, not doubled.
         for old in fs.list(final):
             if old.name.startswith(prefix):
-                fs.delete(old.path)
+                _set_aside(fs, target, stem, old.path, run)
     fs.mkdirs(final)
     for folder in staged:
         for part in fs.list(folder):
@@ -215,7 +225,8 @@ def write_targets(
         return []
     frames = list(frames)
     fs = FileSystem(spark, targets[0].path)
-    staging = targets[0].path.rstrip("/") + f"/_staging-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = targets[0].path.rstrip("/") + f"/_staging-{run}"
     # One write per output shape: JSON targets share one write (an OK row's
     # missing error list is simply an absent key); CSV headers differ by route.
     groups: dict[tuple, list[int]] = {}
@@ -241,11 +252,13 @@ def write_targets(
             moves.extend((target, stem, stems[stem]) for stem in sorted(stems))
         # Moves are metadata operations; they run concurrently from the driver.
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            written.extend(pool.map(lambda m: _publish(fs, m[0], m[1], m[2], tag), moves))
+            written.extend(pool.map(lambda m: _publish(fs, m[0], m[1], m[2], run, tag), moves))
         for tid, target in enumerate(targets):
             if target.mode == OVERWRITE and target.clear_stale:
                 for stem in sorted(set(stems_read) - set(staged.get(tid, {}))):
-                    if fs.delete(target.path.rstrip("/") + "/" + stem):
+                    final = target.path.rstrip("/") + "/" + stem
+                    if fs.exists(final):
+                        _set_aside(fs, target, stem, final, run)
                         written.append(Written(target.path, stem, target.status, "cleared"))
     finally:
         if fs.exists(staging):
