@@ -9,11 +9,13 @@ for "" (which inference reads as null). The driver receives these small sets
 the merge rules of Spark's JSON inference, giving every file's own schema and
 the merged schema of all files at once.
 
-A few values do not determine their inferred type from the variant schema: a
-nested "" (read as null by inference), array elements of mixed kinds
-(reported only as VARIANT) and zero-scale decimals of 19 or more digits (a
-large integer or a float such as 1e19 written with ".0"). A file holding one
-is inferred by Spark itself, alone, so the result is exact either way.
+Inference reads a nested "" as null, like a top-level one, so nested empty
+strings are written as null before the kind is taken. A few values still do
+not determine their inferred type from the variant schema: array elements of
+mixed kinds (reported only as VARIANT) and zero-scale decimals of 19 or more
+digits (a large integer or a float such as 1e19 written with ".0"). A file
+holding one is inferred by Spark itself, alone, so the result is exact either
+way.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ from sluice.sources.files import CORRUPT, FILE_NAME, infer_schema
 from sluice.sources.lines import is_blank, scan_lines
 
 EMPTY = "EMPTY"
-UNCLEAR = "UNCLEAR"
 _CORRUPT_TOKEN = "\tCORRUPT"
+# An empty string value inside compact JSON text: two quotes after '[', ':' or
+# ',' and before ',', ']' or '}' (an empty key is followed by ':').
+NESTED_EMPTY = r'(?<=[\[:,])""(?=[,\]}])'
 
 
 class UnclearKind(ValueError):
@@ -52,8 +56,12 @@ def line_tokens(lines: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
     value_kind = F.schema_of_variant("value")
     empty = (value_kind == "STRING") & (F.try_variant_get("value", "$", "string") == "")
-    nested_empty = (value_kind != "STRING") & F.to_json("value").rlike(r'(^|[\[:,])""')
-    kind_text = F.when(empty, F.lit(EMPTY)).when(nested_empty, F.lit(UNCLEAR)).otherwise(value_kind)
+    # Inference reads a nested "" as null too: the value's kind is taken with
+    # its nested empty strings (not empty keys) written as null.
+    compact = F.to_json("value")
+    nested_empty = (value_kind != "STRING") & compact.rlike(NESTED_EMPTY)
+    nulled = F.schema_of_variant(F.parse_json(F.regexp_replace(compact, NESTED_EMPTY, "null")))
+    kind_text = F.when(empty, F.lit(EMPTY)).when(nested_empty, nulled).otherwise(value_kind)
     return corrupt.unionByName(entries.select(key, F.concat_ws("\t", "name", kind_text).alias("token")))
 
 
@@ -124,7 +132,7 @@ def kind_type(kind: str) -> T.DataType:
     """The type JSON inference gives a value of this variant schema."""
     if kind == EMPTY:
         return T.NullType()
-    if kind == UNCLEAR or "VARIANT" in kind:
+    if "VARIANT" in kind:
         raise UnclearKind(kind)
     dt, end = _parse(kind, 0)
     if end != len(kind):

@@ -112,6 +112,8 @@ def test_per_file_schemas_equal_one_inference_per_file(spark, tmp_dir):
         "ints_text.json": ['{"age": 1}', '{"age": "x"}'],
         "fraction.json": ['{"age": 1}', '{"age": 2.5}'],
         "nested_empty.json": ['{"addr": {"zip": 5}}', '{"addr": {"zip": ""}}'],
+        "nested_empty_only.json": ['{"addr": {"zip": "", "": ""}, "tags": [""]}', '{"tags": ["", 3]}'],
+        "nested_empty_text.json": ['{"addr": {"zip": ""}, "tags": ["", "a,\\"\\""]}', '{"addr": {"zip": "x"}}'],
         "nested_text.json": ['{"addr": {"zip": 5}}', '{"addr": {"zip": "x"}}'],
         "mixed_array.json": ['{"tags": [1, "a"]}'],
         "mixed_array2.json": ['{"tags": [1, 2.5]}'],
@@ -127,7 +129,7 @@ def test_per_file_schemas_equal_one_inference_per_file(spark, tmp_dir):
     got = file_schemas(spark, files)
     for f in files:
         assert got[f] == infer_schema(spark, [f]), f
-    clear = [f for f in files if "mixed_array" not in f and "nested_empty" not in f]
+    clear = [f for f in files if "mixed_array" not in f]
     from sluice.sources.shapes import infer_types
 
     assert infer_types(spark, clear)[1] == infer_schema(spark, clear)
