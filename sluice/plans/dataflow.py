@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sluice.operators.combine import map_frames
 from sluice.operators.fields import add_fields, run_time
 from sluice.operators.validate import validate_steps
 from sluice.plans.document import DocumentError, Plan, SourceSpec, check_document
@@ -128,13 +129,14 @@ def run_dataflows(
     for name, frames in result.frames.items():
         steps = plan.validations(name)
         additions = plan.additions(name)
-        out = []
-        for df in frames:
+
+        def transform(df: DataFrame) -> DataFrame:
             df = validate_steps(df, steps)
             for fields in additions:
                 df = add_fields(df, fields, result.run_ts)
-            out.append(df)
-        result.frames[name] = out
+            return df
+
+        result.frames[name] = map_frames(transform, frames)
 
     if write:
         for name in plan.names:

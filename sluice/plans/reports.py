@@ -8,7 +8,6 @@ row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from sluice.functions.checks import ERRORS, column
 from sluice.operators.routing import KO, OK, error_count, status
 from sluice.plans.dataflow import RunResult
+from sluice.operators.combine import union_all
 from sluice.sinks.outputs import folder_summary, stem_folders
 from sluice.sources.files import CORRUPT, SOURCE_FILE
 from sluice.sources.paths import join
@@ -24,9 +24,7 @@ from sluice.sources.paths import join
 
 def union_frames(frames: Sequence[DataFrame]) -> DataFrame | None:
     """One frame from frames whose columns may differ (per-file schemas)."""
-    if not frames:
-        return None
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return union_all(frames, allow_missing_columns=True)
 
 
 def with_status(df: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def sink_rows(spark: SparkSession, result: RunResult, out_base: str | None, base
                 frames.append(summary.select(F.lit(p).alias("sink_path"), SOURCE_FILE, F.lit(sink.status).alias("status"), "rows", "part_files"))
     if not frames:
         return spark.createDataFrame([], "sink_path string, source_file string, status string, rows bigint, part_files bigint")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return union_all(frames)
 
 
 def folders_present(spark: SparkSession, path: str) -> list[str]:

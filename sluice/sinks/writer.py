@@ -25,7 +25,6 @@ OVERWRITE job replaces whatever the stopped run moved.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.checks import ERRORS, column
+from sluice.operators.combine import map_frames, union_all
 from sluice.operators.routing import KO, OK, status
 from sluice.sources.files import CSV, JSON, SOURCE_FILE
 from sluice.sources.paths import FileSystem
@@ -125,17 +125,22 @@ def _write_group(
     single_file: bool,
     staging: str,
 ) -> None:
-    routed = []
-    for df in frames:
+    text = fmt == JSON and len(frames) > 1
+
+    def route(df: DataFrame) -> DataFrame:
         data = _routed(df, targets, ids)
         if drop_errors and ERRORS in data.columns:
             data = data.drop(ERRORS)
-        routed.append(csv_ready(data) if fmt == CSV else data)
-    if fmt == JSON and len(routed) > 1:
+        if fmt == CSV:
+            return csv_ready(data)
+        return _json_text(data) if text else data
+
+    routed = map_frames(route, frames)
+    if text:
         # Frames typed per file (schema scope FILE) differ in columns and
         # types: each is rendered as JSON text with its own types, and the
         # texts are written together in one job.
-        routed = [reduce(lambda a, b: a.unionByName(b), [_json_text(d) for d in routed])]
+        routed = [union_all(routed)]
         fmt = "TEXT"
     for n, data in enumerate(routed):
         if single_file:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.operators.combine import map_frames
 from sluice.sources.paths import decoded_file_name, glob_escape, list_data_files, stem_column
 
 SOURCE_FILE = "source_file"
@@ -134,6 +135,9 @@ def read_source(
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for f, s in file_schemas(spark, files, fmt).items():
         groups.setdefault(s.json(), (s, []))[1].append(f)
-    return [read_files(spark, fs, fmt, s, keep_file_name) for s, fs in groups.values() if len(s.fields) > 0] or [
-        read_files(spark, files, fmt, None, keep_file_name)
-    ]
+    typed = [(s, fs) for s, fs in groups.values() if len(s.fields) > 0]
+    if not typed:
+        return [read_files(spark, files, fmt, None, keep_file_name)]
+    # Building a scan (path checks, listing, analysis) is driver work; the
+    # scans of the schema groups are built concurrently.
+    return map_frames(lambda g: read_files(spark, g[1], fmt, g[0], keep_file_name), typed)
