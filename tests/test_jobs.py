@@ -140,6 +140,26 @@ def test_redelivered_files(spark, tables, duck):
     assert got == expected and expected
 
 
+def test_line_positions_rank_across_ranges(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(landing, "POSITION_RANGE", 4)
+    rng = random.Random(7)
+    rows = []
+    for f, n in (("big.json", 200), ("small.json", 3), ("one.json", 1)):
+        # Gapped, shuffled line numbers, so ranks differ from line_no.
+        numbers = sorted(rng.sample(range(1, 5 * n + 2), n))
+        rows += [("d", f, no, f"t{no}") for no in numbers]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "dir_path string, file_name string, line_no bigint, text string")
+    got = {(r.file_name, r.line_no): r.pos for r in landing.line_positions(df, ["dir_path", "file_name"]).collect()}
+    expected = {}
+    for f in {r[1] for r in rows}:
+        for i, no in enumerate(sorted(r[2] for r in rows if r[1] == f)):
+            expected[(f, no)] = i + 1
+    assert got == expected
+
+
 def test_ko_rate_by_arrival_hour(spark, tables, duck):
     shape = re.compile(r"\A[\x00-\x20\x7F]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]*)[\x00-\x20\x7F]*\Z")
     whole = re.compile(r"\A[\x00-\x20\x7F]*([+-]?[0-9]+)")
