@@ -100,6 +100,40 @@ def sink_rows(spark: SparkSession, result: RunResult, out_base: str | None, base
     return union_all(frames)
 
 
+def stale_cleanup_plan(spark: SparkSession, result: RunResult, existing: DataFrame) -> DataFrame:
+    """Stem folders the clearStale sinks of a run would set aside, known before it writes.
+
+    `result` is a run built with `write=False`. `existing` lists the output
+    folders present now as (sink_path, stem, rows), with sink paths as the
+    document names them. An OVERWRITE sink with clearStale sets aside the
+    folder of every stem this run read that routes no row to the sink's
+    status. Routed stems come from one aggregation per source; the document's
+    targets and the stems read are listing-sized.
+    """
+    targets = [
+        (p, s.status, s.input)
+        for s in result.plan.sinks
+        if s.mode == "OVERWRITE" and s.options.get("clearStale", False)
+        for p in s.paths
+    ]
+    read = [(name, stem) for name, stems in result.stems_read.items() for stem in stems]
+    routed = union_all(
+        [
+            rows.select(F.lit(name).alias("input"), F.col(SOURCE_FILE).alias("stem"), "status").distinct()
+            for name in {t[2] for t in targets}
+            if (rows := source_rows(result, name)) is not None
+        ]
+    )
+    quiet = spark.createDataFrame(targets, "sink_path string, status string, input string").join(
+        spark.createDataFrame(read, "input string, stem string"), "input"
+    )
+    if routed is not None:
+        quiet = quiet.join(routed, ["input", "stem", "status"], "left_anti")
+    return quiet.join(existing.select("sink_path", "stem", "rows"), ["sink_path", "stem"]).select(
+        "sink_path", "stem", "status", F.col("rows").cast("bigint").alias("old_rows")
+    )
+
+
 def folders_present(spark: SparkSession, path: str) -> list[str]:
     """Stem folder names under a path."""
     return [stem for stem, _ in stem_folders(spark, path)]
@@ -115,6 +149,7 @@ __all__ = [
     "rejection_summary",
     "sink_rows",
     "source_rows",
+    "stale_cleanup_plan",
     "top_by",
     "union_frames",
     "with_status",
