@@ -19,8 +19,8 @@ from sluice.operators.fields import add_fields, run_time
 from sluice.operators.routing import KO, OK, accepted, rejected, status
 from sluice.operators.validate import new_errors, validate_fields, validate_steps
 from sluice.jobs.tables import load, scratch
-from sluice.sinks.outputs import read_output_lines
-from sluice.sinks.writer import CSV, JSON, OVERWRITE, Target, write_targets
+from sluice.sinks.outputs import read_output, read_output_lines
+from sluice.sinks.writer import CSV, JSON, OVERWRITE, Target, csv_ready, write_targets
 from sluice.sources.files import SOURCE_FILE
 from sluice.sources.paths import stem_column
 
@@ -312,6 +312,50 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.filter(F.col("line") != F.lit(",".join(SINK_COLUMNS))).select(SOURCE_FILE, "line")
 
 
+# Characters Spark's CSV writer drops from both ends of a text value.
+_CSV_OUTER_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+
+def sink_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records written as CSV, read back with the header, compared per stem with what was routed.
+
+    CSV keeps neither types nor nesting, so routed rows are compared as the
+    text a CSV sink writes (numbers as text, the message list as JSON text).
+    Rows are compared as multisets by their JSON rendering, which tells null
+    from the empty string. The writer also drops outer white space of text
+    values, so a second comparison trims both sides first.
+    """
+    df = sample_validated(records(spark, tables_dir))
+    df = df.withColumn(SOURCE_FILE, stem_column(F.col(SOURCE_FILE))).select(*SINK_COLUMNS, SOURCE_FILE)
+    routed = csv_ready(rejected(df))
+    routed = routed.select(SOURCE_FILE, *[F.col(c).cast("string").alias(c) for c in SINK_COLUMNS])
+    out = _written_ko(spark, tables_dir, CSV, SINK_COLUMNS)
+    back = read_output(spark, out, CSV, T.StructType([T.StructField(c, T.StringType()) for c in SINK_COLUMNS]))
+    if back is None:
+        back = spark.createDataFrame([], routed.schema)
+    back = back.select(SOURCE_FILE, *SINK_COLUMNS)
+
+    def keyed(frame: DataFrame, side: str) -> DataFrame:
+        exact = F.to_json(F.struct(*SINK_COLUMNS))
+        trimmed = F.to_json(F.struct(*[F.regexp_replace(c, _CSV_OUTER_SPACE, "").alias(c) for c in SINK_COLUMNS]))
+        return frame.select(SOURCE_FILE, exact.alias("row"), trimmed.alias("trimmed"), F.lit(side).alias("side"))
+
+    both = keyed(routed, "routed").unionByName(keyed(back, "read"))
+
+    def matched(key: str) -> DataFrame:
+        counts = both.groupBy(SOURCE_FILE, key).agg(
+            F.sum((F.col("side") == "routed").cast("bigint")).alias("r"),
+            F.sum((F.col("side") == "read").cast("bigint")).alias("b"),
+        )
+        return counts.groupBy(SOURCE_FILE).agg(
+            F.sum("r").alias("routed_rows"), F.sum("b").alias("read_rows"), F.sum(F.least("r", "b")).alias(key)
+        )
+
+    exact = matched("row").withColumnRenamed("row", "exact_rows")
+    trimmed = matched("trimmed").select(SOURCE_FILE, F.col("trimmed").alias("equal_after_trim_rows"))
+    return exact.join(trimmed, SOURCE_FILE).select(SOURCE_FILE, "routed_rows", "read_rows", "exact_rows", "equal_after_trim_rows")
+
+
 # --- reports ----------------------------------------------------------------
 
 

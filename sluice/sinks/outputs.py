@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.files import CSV, JSON, SOURCE_FILE
+from sluice.sources.files import CSV, CSV_NULL_MARKER, JSON, SOURCE_FILE
 from sluice.sources.paths import FileSystem, decoded_file_name, glob_escape, is_data_file_name
 
 PART_FILE = "part_file"
@@ -39,7 +39,9 @@ def read_output(spark: SparkSession, path: str, fmt: str = JSON, schema: T.Struc
     if fmt == JSON:
         df = reader.json(glob_escape(path))
     elif fmt == CSV:
-        df = reader.option("header", True).option("multiLine", True).csv(glob_escape(path))
+        # As CSV sources are read: only an unquoted empty field is null.
+        reader = reader.option("header", True).option("multiLine", True).option("nullValue", CSV_NULL_MARKER)
+        df = reader.csv(glob_escape(path))
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return df.withColumn(SOURCE_FILE, folder_of(F.col("_metadata.file_path"))).withColumn(

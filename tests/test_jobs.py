@@ -140,6 +140,26 @@ def test_redelivered_files(spark, tables, duck):
     assert got == expected and expected
 
 
+def test_sink_csv_round_trip(spark, tables, duck):
+    ko = duck.execute(
+        "SELECT regexp_replace(source_file, '\\.[^.]*$', ''), name, age, office FROM person_records "
+        f"WHERE len({records._SAMPLE_ERRORS}) > 0"
+    ).fetchall()
+    expected = collections.defaultdict(lambda: [0, 0])
+    for stem, *values in ko:
+        counts = expected[stem]
+        counts[0] += 1
+        # The CSV writer trims characters up to U+0020 from both ends of text.
+        if not any(isinstance(v, str) and v and (ord(v[0]) <= 32 or ord(v[-1]) <= 32) for v in values):
+            counts[1] += 1
+    got = {
+        r.source_file: (r.routed_rows, r.read_rows, r.exact_rows, r.equal_after_trim_rows)
+        for r in records.sink_csv_round_trip(spark, tables).collect()
+    }
+    assert got == {s: (n, n, x, n) for s, (n, x) in expected.items()}
+    assert any(x < n for n, x in expected.values())
+
+
 def test_line_positions_rank_across_ranges(spark, monkeypatch):
     import random
 
