@@ -152,3 +152,32 @@ def test_shared_namespace_across_dataflows(spark, base):
     ko = read_output(spark, f"{base}/out/cross/ko")
     assert ko.count() == 5
     assert ko.filter(F.array_contains(ERRORS, "name: es nula")).count() == 1
+
+
+def test_stale_cleanup_plan_matches_the_run(spark, base):
+    from sluice.plans.reports import stale_cleanup_plan
+    from sluice.sinks.outputs import folder_summary
+
+    doc = subset(copy.deepcopy(SAMPLE), {"person_inputs"})
+    for sink in doc["dataflows"][0]["sinks"]:
+        sink["clearStale"] = True
+    with open(f"{base}/input/person/clean.json", "w") as f:
+        f.write('{"name":"Hal","age":50,"office":"LIMA"}\n')
+    run_dataflows(spark, doc, base=base)
+    # The clean file's rows now fail, and the people file's rows now pass.
+    with open(f"{base}/input/person/clean.json", "w") as f:
+        f.write('{"name":"Hal","age":"x","office":"LIMA"}\n')
+    with open(f"{base}/input/person/people.json", "w") as f:
+        f.write('{"name":"Ana","age":31,"office":"MADRID"}\n')
+    existing = []
+    for p in ("out/person/ok", "out/person/ko"):
+        summary = folder_summary(spark, f"{base}/{p}")
+        if summary is not None:
+            existing.append(summary.select(F.lit(p).alias("sink_path"), F.col("source_file").alias("stem"), "rows"))
+    existing = existing[0].unionByName(existing[1])
+    planned = run_dataflows(spark, doc, base=base, write=False)
+    plan = {(r.sink_path, r.stem, r.status, r.old_rows) for r in stale_cleanup_plan(spark, planned, existing).collect()}
+    assert plan == {("out/person/ok", "clean", "OK", 1), ("out/person/ko", "people", "KO", 4)}
+    result = run_dataflows(spark, doc, base=base)
+    cleared = {(w.path.rsplit("/out/", 1)[-1], w.stem) for w in result.written if w.action == "cleared"}
+    assert cleared == {("person/ok", "clean"), ("person/ko", "people")}
