@@ -31,6 +31,7 @@ NAME_OFFICE = {"name": "name_office", "function": "CONCAT", "fields": ["name", "
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed people records table."""
     return load(spark, tables_dir, "person_records")
 
 
@@ -470,6 +471,7 @@ def customer_people(customer: DataFrame) -> DataFrame:
 
 
 def customer_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People derived from customer with the sample checks and name_office applied."""
     df = customer_people(load(spark, tables_dir, "customer"))
     return add_fields(validate_fields(df, SAMPLE_RULES), [NAME_OFFICE])
 
