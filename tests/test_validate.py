@@ -79,3 +79,29 @@ def test_dotted_field_name_is_one_column(spark):
 def test_unknown_check_raises(spark):
     with pytest.raises(CheckError):
         validate_fields(people(spark), [("age", ["IS_DATE"])])
+
+
+def _plan_text(df, physical=False):
+    qe = df._jdf.queryExecution()
+    return (qe.executedPlan() if physical else qe.optimizedPlan()).toString()
+
+
+def test_plan_size_is_linear_in_checks(spark):
+    columns = [f"c{i}" for i in range(8)]
+    df = spark.createDataFrame([tuple(str(i) for i in range(8))], ", ".join(f"{c} string" for c in columns))
+
+    def branches(k):
+        rules = [(c, ["NOT_NULL"]) for c in columns[:k]]
+        return _plan_text(rejected(validate_fields(df, rules))).count("CASE WHEN")
+
+    counts = {k: branches(k) for k in (2, 4, 8)}
+    # One branch per check: chaining each check on the previous list would double the plan per check.
+    assert counts[8] <= 4 * counts[2] and counts[4] <= 2 * counts[2], counts
+
+
+def test_checks_and_routing_stay_in_generated_code(spark):
+    plan = _plan_text(rejected(validate_fields(people(spark), SAMPLE)), physical=True)
+    operators = [line.lstrip(" +-:") for line in plan.splitlines() if "Project [" in line or "Filter " in line]
+    # '*(n)' marks an operator compiled inside whole-stage code generation.
+    assert operators and all(op.startswith("*(") for op in operators), plan
+    assert "Python" not in plan
