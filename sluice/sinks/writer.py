@@ -186,11 +186,17 @@ def _set_aside(fs: FileSystem, target: Target, stem: str, path: str, run: str) -
     fs.rename(path, keep + "/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
-def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], run: str, tag: str | None = None) -> Written:
-    """Move one stem's staged parts into <path>/<stem> (the target folder exists)."""
+def _publish(
+    fs: FileSystem, target: Target, stem: str, staged: list[str], run: str, tag: str | None = None, present: bool = True
+) -> Written:
+    """Move one stem's staged parts into <path>/<stem> (the target folder exists).
+
+    `present` is False when the stem folder is known to be absent (from one
+    listing of the target folder), which saves a lookup per stem.
+    """
     final = target.path.rstrip("/") + "/" + stem
     if target.mode == OVERWRITE:
-        if fs.exists(final):
+        if present and fs.exists(final):
             _set_aside(fs, target, stem, final, run)
         fs.rename(staged[0], final)
         for extra in staged[1:]:
@@ -198,7 +204,7 @@ def _publish(fs: FileSystem, target: Target, stem: str, staged: list[str], run:
                 fs.rename(part.path, final + "/" + part.name)
         return Written(target.path, stem, target.status, "replaced")
     prefix = "" if tag is None else f"{tag}-"
-    if tag is not None and fs.exists(final):
+    if tag is not None and present and fs.exists(final):
         # A tagged write (one streaming batch) may be retried: files the same
         # write published on an earlier attempt are set aside, not doubled.
         for old in fs.list(final):
@@ -254,10 +260,12 @@ def write_targets(
             stems = staged.get(tid, {})
             if stems:
                 fs.mkdirs(target.path)
-            moves.extend((target, stem, stems[stem]) for stem in sorted(stems))
+                # One listing tells which stem folders exist already.
+                present = {e.name for e in fs.list(target.path) if e.is_dir}
+                moves.extend((target, stem, stems[stem], stem in present) for stem in sorted(stems))
         # Moves are metadata operations; they run concurrently from the driver.
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            written.extend(pool.map(lambda m: _publish(fs, m[0], m[1], m[2], run, tag), moves))
+            written.extend(pool.map(lambda m: _publish(fs, m[0], m[1], m[2], run, tag, m[3]), moves))
         for tid, target in enumerate(targets):
             if target.mode == OVERWRITE and target.clear_stale:
                 for stem in sorted(set(stems_read) - set(staged.get(tid, {}))):

@@ -71,8 +71,11 @@ class FileSystem:
         return bool(self._fs.getFileStatus(self._path(path)).isDirectory())
 
     def list(self, path: str) -> list[Entry]:
-        statuses = self._fs.listStatus(self._path(path))
-        return [Entry(str(s.getPath().toString()), str(s.getPath().getName()), bool(s.isDirectory())) for s in statuses]
+        entries = []
+        for status in self._fs.listStatus(self._path(path)):
+            full = str(status.getPath().toString())
+            entries.append(Entry(full, full.rstrip("/").rsplit("/", 1)[-1], bool(status.isDirectory())))
+        return entries
 
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

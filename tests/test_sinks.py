@@ -76,3 +76,19 @@ def test_fan_out_gives_identical_content(spark, tmp_dir):
     write_targets(spark, [df], targets)
     contents = [sorted((r.source_file, r.line) for r in read_output_lines(spark, t.path).collect()) for t in targets]
     assert contents[0] == contents[1] == contents[2] and len(contents[0]) == 3
+
+
+def test_overwrite_twice_with_odd_stem_names(spark, tmp_dir):
+    path = f"{tmp_dir}/ok"
+    stems = ["a b", "50%", "x%20y", "p+q", "g[1]", "{c}", "é"]
+    for run in range(2):
+        df = frame(spark, [(s, f"run{run}", "1", "X") for s in stems])
+        write_targets(spark, [df], [Target(path, "OK", "JSON", "OVERWRITE")])
+        # Each run replaces every stem folder: one row, one part file, no folder nested inside.
+        summary = {r.source_file: (r.rows, r.part_files) for r in folder_summary(spark, path).collect()}
+        assert summary == {s: (1, 1) for s in stems}
+        for s in stems:
+            local = os.path.join(path.replace("file:", ""), s)
+            assert not [n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))], s
+        lines = [r.line for r in read_output_lines(spark, path).collect()]
+        assert all(f'"run{run}"' in line for line in lines)
