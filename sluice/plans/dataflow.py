@@ -28,7 +28,8 @@ from sluice.operators.fields import add_fields, run_time
 from sluice.operators.validate import validate_steps
 from sluice.plans.document import DocumentError, Plan, SourceSpec, check_document
 from sluice.sinks.writer import Target, Written, write_targets
-from sluice.sources.files import CSV, SCOPE_FILE, SCOPE_SOURCE, SOURCE_FILE, read_source
+from sluice.sources.files import CSV, SCOPE_FILE, SCOPE_SOURCE, SOURCE_FILE, read_source, read_typed_groups
+from sluice.sources.shapes import infer_types
 from sluice.sources.paths import FileSystem, join, list_data_files, stem_of
 
 
@@ -48,28 +49,51 @@ class SchemaCache:
 
     The frames built for inference are kept, so a run after the check reuses
     the same scans (file listing and inferred schema) instead of listing and
-    inferring again. A cache describes the files as they were when first read.
+    inferring again. A JSON source typed per file (schema scope FILE) is
+    typed by one pass that gives every file's schema and the merged one, so
+    the check and the run share that single pass. A cache describes the
+    files as they were when first read.
     """
 
     def __init__(self, spark: SparkSession, base: str | None):
         self.spark = spark
         self.base = base
         self._frames: dict[tuple, list[DataFrame] | None] = {}
+        self._merged: dict[tuple, T.StructType] = {}
+
+    @staticmethod
+    def _key(source: SourceSpec) -> tuple:
+        per_file = source.scope == SCOPE_FILE and source.fmt != CSV
+        return (source.path, source.fmt, SCOPE_FILE if per_file else SCOPE_SOURCE)
 
     def frames(self, source: SourceSpec) -> list[DataFrame] | None:
-        """The source read with types merged over its files; None if its path is missing."""
-        key = (source.path, source.fmt)
+        """The source's frames as a run reads them; None if its path is missing.
+
+        One frame with types merged over all files, or for schema scope FILE
+        one frame per distinct file schema.
+        """
+        key = self._key(source)
         if key not in self._frames:
             path = join(self.base, source.path)
             fs = FileSystem(self.spark, path)
-            self._frames[key] = read_source(self.spark, path, source.fmt) if fs.exists(path) else None
+            if not fs.exists(path):
+                self._frames[key] = None
+            elif key[2] == SCOPE_FILE:
+                files = list_data_files(self.spark, path)
+                if files:
+                    schemas, self._merged[key] = infer_types(self.spark, files)
+                    self._frames[key] = read_typed_groups(self.spark, files, schemas, source.fmt)
+                else:
+                    self._frames[key] = []
+            else:
+                self._frames[key] = read_source(self.spark, path, source.fmt)
         return self._frames[key]
 
     def __call__(self, source: SourceSpec) -> T.StructType | None:
         frames = self.frames(source)
         if frames is None:
             return None
-        schema = frames[0].schema if frames else T.StructType()
+        schema = self._merged.get(self._key(source)) or (frames[0].schema if frames else T.StructType())
         return T.StructType([f for f in schema.fields if f.name != SOURCE_FILE])
 
 
@@ -118,13 +142,10 @@ def run_dataflows(
         path = join(base, src.path)
         files = list_data_files(spark, path)
         result.stems_read[src.name] = sorted({stem_of(f.rsplit("/", 1)[-1]) for f in files})
-        if src.scope == SCOPE_FILE and src.fmt != CSV:
-            frames = read_source(spark, path, src.fmt, scope=SCOPE_FILE)
-        else:
-            # The scans built while checking the document are reused; CSV
-            # sources are read as text, named by their header line.
-            frames = list(cache.frames(src) or [])
-        result.frames[src.name] = frames
+        # The scans built while checking the document are reused (per-file
+        # typed for schema scope FILE); CSV sources are read as text, named
+        # by their header line.
+        result.frames[src.name] = list(cache.frames(src) or [])
 
     for name, frames in result.frames.items():
         steps = plan.validations(name)

@@ -23,8 +23,32 @@ from sluice.sources.paths import join
 
 
 def union_frames(frames: Sequence[DataFrame]) -> DataFrame | None:
-    """One frame from frames whose columns may differ (per-file schemas)."""
-    return union_all(frames, allow_missing_columns=True)
+    """One frame from frames whose columns may differ (per-file schemas).
+
+    A column typed differently by different frames is carried as text in all
+    of them (nested values as JSON text), so no value is coerced to another
+    frame's type; a column some frames lack is null there.
+    """
+    types: dict[str, set[str]] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            types.setdefault(f.name, set()).add(f.dataType.simpleString())
+    mixed = {name for name, seen in types.items() if len(seen) > 1}
+
+    def as_text(df: DataFrame) -> DataFrame:
+        if not mixed.intersection(df.columns):
+            return df
+        cols = []
+        for f in df.schema.fields:
+            if f.name not in mixed:
+                cols.append(column(f.name))
+            elif isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
+                cols.append(F.to_json(column(f.name)).alias(f.name))
+            else:
+                cols.append(column(f.name).cast("string").alias(f.name))
+        return df.select(*cols)
+
+    return union_all([as_text(df) for df in frames], allow_missing_columns=True)
 
 
 def with_status(df: DataFrame) -> DataFrame:

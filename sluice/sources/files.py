@@ -132,8 +132,24 @@ def read_source(
     # Imported here: shapes builds on this module's readers.
     from sluice.sources.shapes import file_schemas
 
+    return read_typed_groups(spark, files, file_schemas(spark, files, fmt), fmt, keep_file_name)
+
+
+def read_typed_groups(
+    spark: SparkSession,
+    files: Sequence[str],
+    schemas: dict[str, T.StructType],
+    fmt: str = JSON,
+    keep_file_name: bool = False,
+) -> list[DataFrame]:
+    """One frame per distinct schema, each reading the files typed with it.
+
+    `schemas` gives each file's own schema. When no file has a column, the
+    files are read once with inference.
+    """
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for f, s in file_schemas(spark, files, fmt).items():
+    for f in files:
+        s = schemas[f]
         groups.setdefault(s.json(), (s, []))[1].append(f)
     typed = [(s, fs) for s, fs in groups.values() if len(s.fields) > 0]
     if not typed:

@@ -181,3 +181,32 @@ def test_stale_cleanup_plan_matches_the_run(spark, base):
     result = run_dataflows(spark, doc, base=base)
     cleared = {(w.path.rsplit("/out/", 1)[-1], w.stem) for w in result.written if w.action == "cleared"}
     assert cleared == {("person/ok", "clean"), ("person/ko", "people")}
+
+
+def test_schema_scope_file_types_each_file_alone_in_a_run(spark, base):
+    # Made-up files: numbers in one, text in another, one without office.
+    files = {
+        "nums.json": ['{"name":"Big","age":3000000000,"office":"A"}', '{"name":"Half","age":48.5,"office":"B"}'],
+        "text.json": ['{"name":"BigText","age":"3000000000","office":"C"}', '{"name":"Ok","age":"7","office":"D"}'],
+    }
+    for name, lines in files.items():
+        with open(f"{base}/input/person/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    doc = subset(copy.deepcopy(SAMPLE), {"person_inputs"})
+    outcomes = {}
+    for scope in ("SOURCE", "FILE"):
+        doc["dataflows"][0]["sources"][0]["schemaScope"] = scope
+        result = run_dataflows(spark, doc, base=f"{base}", sink_base=f"{base}/{scope}")
+        outcomes[scope] = {r.name: r.status for r in source_rows(result, "person_inputs").collect()}
+        lines = {r.line for r in read_output_lines(spark, f"{base}/{scope}/out/person/ok").collect()}
+        outcomes[scope + "_lines"] = lines
+    # Typed alone, a file of numbers passes IS_INT for every non-null age.
+    assert outcomes["FILE"]["Big"] == "OK" and outcomes["FILE"]["Half"] == "OK"
+    assert outcomes["FILE"]["BigText"] == "KO" and outcomes["FILE"]["Ok"] == "OK"
+    # Merged over the source, ages are text and 3000000000 exceeds 32 bits.
+    assert outcomes["SOURCE"]["Big"] == "KO" and outcomes["SOURCE"]["Half"] == "OK"
+    # Typed alone the file's ages are doubles (3000000000 sits with 48.5); merged they stay text.
+    assert {'"age":3.0E9', '"age":48.5'} <= {line.split(",", 1)[0][1:] for line in outcomes["FILE_lines"]}
+    assert '"age":"48.5"' in {line.split(",", 1)[0][1:] for line in outcomes["SOURCE_lines"]}
+    same = {k: v for k, v in outcomes["FILE"].items() if k not in ("Big", "Half", "BigText", "Ok")}
+    assert same == {k: v for k, v in outcomes["SOURCE"].items() if k in same}
