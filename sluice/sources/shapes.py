@@ -60,7 +60,10 @@ def line_tokens(lines: DataFrame, key: str, text: str = "text") -> DataFrame:
     # its nested empty strings (not empty keys) written as null.
     compact = F.to_json("value")
     nested_empty = (value_kind != "STRING") & compact.rlike(NESTED_EMPTY)
-    nulled = F.schema_of_variant(F.parse_json(F.regexp_replace(compact, NESTED_EMPTY, "null")))
+    # Text that would not parse again is reported as unclear (VARIANT), so
+    # its file falls back to Spark's own inference.
+    reparsed = F.try_parse_json(F.regexp_replace(compact, NESTED_EMPTY, "null"))
+    nulled = F.when(reparsed.isNull(), F.lit("VARIANT")).otherwise(F.schema_of_variant(reparsed))
     kind_text = F.when(empty, F.lit(EMPTY)).when(nested_empty, nulled).otherwise(value_kind)
     return corrupt.unionByName(entries.select(key, F.concat_ws("\t", "name", kind_text).alias("token")))
 
