@@ -135,6 +135,18 @@ def read_source(
     return read_typed_groups(spark, files, file_schemas(spark, files, fmt), fmt, keep_file_name)
 
 
+def schema_groups(files: Sequence[str], schemas: dict[str, T.StructType]) -> list[tuple[T.StructType, list[str]]]:
+    """Files grouped by equal schema: most files first, then by schema text.
+
+    A source typed per file is read with one scan per group.
+    """
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for f in files:
+        s = schemas[f]
+        groups.setdefault(s.json(), (s, []))[1].append(f)
+    return sorted(groups.values(), key=lambda g: (-len(g[1]), g[0].simpleString()))
+
+
 def read_typed_groups(
     spark: SparkSession,
     files: Sequence[str],
@@ -147,11 +159,7 @@ def read_typed_groups(
     `schemas` gives each file's own schema. When no file has a column, the
     files are read once with inference.
     """
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for f in files:
-        s = schemas[f]
-        groups.setdefault(s.json(), (s, []))[1].append(f)
-    typed = [(s, fs) for s, fs in groups.values() if len(s.fields) > 0]
+    typed = [(s, fs) for s, fs in schema_groups(files, schemas) if len(s.fields) > 0]
     if not typed:
         return [read_files(spark, files, fmt, None, keep_file_name)]
     # Building a scan (path checks, listing, analysis) is driver work; the
