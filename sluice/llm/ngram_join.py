@@ -202,6 +202,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return linked.unionByName(alone)
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, without those whose group has a smaller id. Documents without an id stay."""
+    names = docs.columns
+    gone = near_duplicates(docs, id_col, text_col).filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("gone")).distinct()
+    rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    kept = rows.join(saved(gone, "shingle-gone"), F.col(f"c{names.index(id_col)}") == F.col("gone"), "left_anti")
+    return kept.toDF(*names)
+
+
 def near_duplicate_documents(spark, tables_dir: str) -> DataFrame:
     """Each document's number of distinct 5-word shingles and its group of near duplicates."""
     return near_duplicates(load(spark, tables_dir, "documents"))
