@@ -7,9 +7,9 @@ to right carries the state and adds the weights up.
 
 The automaton grows with the corpus, so no task holds all of it. Documents
 lie in buckets of bounded size. Each bucket counts the words and pairs in its
-own texts, the counts are summed over all buckets, and each bucket gets back
-those that other buckets changed: the states and arcs that its texts can
-reach. Counts travel as packed blocks of one bucket and one range of hashes.
+own texts, the counts are summed over all buckets, and each bucket gets the
+sums of its own keys back: the states and arcs that its texts can reach.
+Counts travel as packed blocks of one bucket and one range of hashes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ BUCKET_BYTES = 16 << 20
 PRIOR_WORDS = 300.0
 END = np.uint64(2)
 START = np.uint64(4)
-BLOCKS = "range int, bucket int, keys binary, counts binary"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -55,6 +54,15 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return joined(before, tokens) | np.uint64(1)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers with their first bytes together, then their second bytes, and so on: small ones compress well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 class Bucket:
     """The tokens of one bucket's texts, with indices into its distinct words and pairs."""
 
@@ -71,11 +79,21 @@ class Bucket:
         self.pairs, self.arc = np.unique(_pairs(before, tokens), return_inverse=True)
         self.pair_counts = np.bincount(self.arc, learned, len(self.pairs)).astype(np.int64)
 
-    def update(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Replace own counts by those of the whole corpus."""
-        odd = (keys & np.uint64(1)).astype(bool)
-        self.word_counts[np.searchsorted(self.words, keys[~odd])] = counts[~odd]
-        self.pair_counts[np.searchsorted(self.pairs, keys[odd])] = counts[odd]
+        self.order = np.argsort(np.concatenate([self.words, self.pairs]))
+
+    def keys(self) -> np.ndarray:
+        """All words and pairs in ascending order."""
+        return np.concatenate([self.words, self.pairs])[self.order]
+
+    def counts(self) -> np.ndarray:
+        """How often each of the keys was seen in training."""
+        return np.concatenate([self.word_counts, self.pair_counts])[self.order]
+
+    def learn(self, counts: np.ndarray) -> None:
+        """Replace the keys' counts by those of the whole corpus."""
+        both = np.empty_like(counts)
+        both[self.order] = counts
+        self.word_counts, self.pair_counts = np.split(both, [len(self.words)])
 
     def weights(self, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of every token: from the root state, and along the automaton."""
@@ -93,10 +111,7 @@ def _count_blocks(ranges: int):
 
     def count(table: pa.Table) -> pa.Table:
         own = Bucket(table.column("text"), ~table.column("held_out").to_numpy())
-        keys = np.concatenate([own.words, own.pairs])
-        counts = np.concatenate([own.word_counts, own.pair_counts])
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.uint32)
+        keys, counts = own.keys(), own.counts()
         of = (keys >> shift).astype(np.int64) if ranges > 1 else np.zeros(len(keys), np.int64)
         cuts = np.searchsorted(of, np.arange(ranges + 1))
         held = [r for r in range(ranges) if cuts[r] < cuts[r + 1]]
@@ -104,8 +119,8 @@ def _count_blocks(ranges: int):
             {
                 "range": pa.array(held, pa.int32()),
                 "bucket": pa.array([table.column("bucket")[0].as_py()] * len(held), pa.int32()),
-                "keys": pa.array([keys[cuts[r] : cuts[r + 1]].tobytes() for r in held], pa.binary()),
-                "counts": pa.array([counts[cuts[r] : cuts[r + 1]].tobytes() for r in held], pa.binary()),
+                "keys": pa.array([packed(np.diff(keys[cuts[r] : cuts[r + 1]], prepend=np.uint64(0))) for r in held], pa.binary()),
+                "counts": pa.array([packed(counts[cuts[r] : cuts[r + 1]]) for r in held], pa.binary()),
             }
         )
 
@@ -113,26 +128,19 @@ def _count_blocks(ranges: int):
 
 
 def _sum_blocks(table: pa.Table) -> pa.Table:
-    """The blocks of one range with counts of the whole corpus, where these differ from the bucket's own."""
-    keys = [np.frombuffer(b, np.uint64) for b in table.column("keys").to_pylist()]
-    counts = [np.frombuffer(b, np.uint32) for b in table.column("counts").to_pylist()]
+    """The blocks of one range with each key's count in the whole corpus."""
+    keys = [np.cumsum(unpacked(b), dtype=np.uint64) for b in table.column("keys").to_pylist()]
+    counts = np.concatenate([unpacked(b) for b in table.column("counts").to_pylist()])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
-    ends = np.cumsum([len(k) for k in keys])
-    new_keys, new_counts = [], []
-    for k, c, end in zip(keys, counts, ends):
-        total = totals[at[end - len(k) : end]]
-        changed = total != c
-        new_keys.append(k[changed].tobytes())
-        new_counts.append(total[changed].tobytes())
-    return pa.table({"range": table.column("range"), "bucket": table.column("bucket"), "keys": pa.array(new_keys, pa.binary()), "counts": pa.array(new_counts, pa.binary())})
+    totals = np.bincount(at, counts, len(distinct))[at]
+    blocks = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"range": table.column("range"), "bucket": table.column("bucket"), "counts": pa.array([packed(b) for b in blocks], pa.binary())})
 
 
 def _score(total: int, distinct: int):
     def score(docs: pa.Table, blocks: pa.Table) -> pa.Table:
         own = Bucket(docs.column("text"), ~docs.column("held_out").to_numpy())
-        for keys, counts in zip(blocks.column("keys"), blocks.column("counts")):
-            own.update(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64))
+        own.learn(np.concatenate([unpacked(b) for b in blocks.sort_by("range").column("counts").to_pylist()]).astype(np.int64))
         single, walked = own.weights(total, distinct)
         starts = np.cumsum(own.lengths) - own.lengths
         known = (own.word_counts[own.word] > 0).astype(np.int64)
@@ -176,8 +184,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     placed = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(buckets)).cast("int")).repartition(buckets, "bucket")
     ranges = 1 << math.ceil(math.log2(buckets))
-    counted = placed.groupBy("bucket").applyInArrow(_count_blocks(ranges), BLOCKS)
-    summed = counted.groupBy("range").applyInArrow(_sum_blocks, BLOCKS)
+    counted = placed.groupBy("bucket").applyInArrow(_count_blocks(ranges), "range int, bucket int, keys binary, counts binary")
+    summed = counted.groupBy("range").applyInArrow(_sum_blocks, "range int, bucket int, counts binary")
     scored = placed.groupBy("bucket").cogroup(summed.groupBy("bucket")).applyInArrow(
         _score(total, distinct), "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
