@@ -25,7 +25,7 @@ from sluice.jobs.tables import load
 from sluice.llm.tables import pick
 from sluice.llm.words import joined, slices, word_hashes
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 #: Weight of the root state in every other state, in words seen.
 PRIOR_WORDS = 300.0
 END = np.uint64(2)
