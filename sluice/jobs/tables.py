@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,23 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which a cluster must share.
+
+    Only a session that runs in one local process gets a temporary folder
+    where none is set.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.split("[")[0] == "local":
+            raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) on shared storage for job outputs")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
 def scratch(spark: SparkSession, label: str) -> str:
-    """A new folder under the session's checkpoint folder (shared storage on a cluster)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) on shared storage for job outputs")
+    """A new folder under the session's checkpoint folder."""
+    root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
     FileSystem(spark, path).mkdirs(path)
     return path

@@ -1,8 +1,9 @@
 """Routing: split a validated frame into accepted (OK) and rejected (KO) rows.
 
-A frame that was never validated has no error column: every row is accepted
-and nothing is rejected. A null error list counts as empty, so every row
-lands in exactly one route.
+A frame without an error column is accepted as a whole. So are the rows of a
+source that was never validated, even if they carry messages from elsewhere
+(`validated=False`). A null error list counts as empty, so every row lands in
+exactly one route.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ def error_count(df: DataFrame) -> Column:
     return F.coalesce(F.size(column(ERRORS)), F.lit(0)).cast("int")
 
 
-def status(df: DataFrame) -> Column:
-    """'OK' or 'KO' per row."""
+def status(df: DataFrame, validated: bool = True) -> Column:
+    """'OK' or 'KO' per row; always 'OK' for rows of a source that was never validated."""
+    if not validated:
+        return F.lit(OK)
     return F.when(error_count(df) > 0, F.lit(KO)).otherwise(F.lit(OK))
 
 

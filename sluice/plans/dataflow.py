@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.combine import map_frames
@@ -43,6 +44,10 @@ class RunResult:
     stems_read: dict[str, list[str]] = field(default_factory=dict)
     written: list[Written] = field(default_factory=list)
 
+    def validated(self, source: str) -> bool:
+        """Whether any check applies to the source; without one, all its rows are accepted."""
+        return any(checks for rules in self.plan.validations(source) for _, checks in rules)
+
 
 class SchemaCache:
     """Columns of each source path as read, inferred once per path.
@@ -151,7 +156,12 @@ def run_dataflows(
         steps = plan.validations(name)
         additions = plan.additions(name)
 
+        checked = {f for rules in steps for f, _ in rules}
+
         def transform(df: DataFrame) -> DataFrame:
+            # A file typed alone may lack a field that its source has.
+            for missing in sorted(checked - set(df.columns)) if len(frames) > 1 else ():
+                df = df.withColumn(missing, F.lit(None).cast("string"))
             df = validate_steps(df, steps)
             for fields in additions:
                 df = add_fields(df, fields, result.run_ts)
@@ -175,6 +185,6 @@ def run_dataflows(
                 for p in s.paths
             ]
             if targets:
-                result.written.extend(write_targets(spark, result.frames[name], targets, result.stems_read[name]))
+                result.written.extend(write_targets(spark, result.frames[name], targets, result.stems_read[name], validated=result.validated(name)))
     return result
 

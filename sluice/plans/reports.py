@@ -51,19 +51,19 @@ def union_frames(frames: Sequence[DataFrame]) -> DataFrame | None:
     return union_all([as_text(df) for df in frames], allow_missing_columns=True)
 
 
-def with_status(df: DataFrame) -> DataFrame:
+def with_status(df: DataFrame, validated: bool = True) -> DataFrame:
     """Add 'status' (OK/KO) and make sure the error list and corrupt text exist."""
     if ERRORS not in df.columns:
         df = df.withColumn(ERRORS, F.array().cast(T.ArrayType(T.StringType())))
     if CORRUPT not in df.columns:
         df = df.withColumn(CORRUPT, F.lit(None).cast("string"))
-    return df.withColumn("status", status(df))
+    return df.withColumn("status", status(df, validated))
 
 
 def source_rows(result: RunResult, source: str) -> DataFrame | None:
     """Every final row of one source of a run, with its status."""
     df = union_frames(result.frames.get(source, []))
-    return None if df is None else with_status(df)
+    return None if df is None else with_status(df, result.validated(source))
 
 
 def carrying(text: str) -> Column:

@@ -90,7 +90,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _routed(df: DataFrame, targets: Sequence[Target], ids: Sequence[int]) -> DataFrame:
+def _routed(df: DataFrame, targets: Sequence[Target], ids: Sequence[int], validated: bool) -> DataFrame:
     """One copy of each row per target of its route, tagged with the target id.
 
     OK copies carry no error list, since the OK route drops it.
@@ -101,7 +101,7 @@ def _routed(df: DataFrame, targets: Sequence[Target], ids: Sequence[int]) -> Dat
     def id_array(values: list[int]) -> Column:
         return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
 
-    row_status = status(df)
+    row_status = status(df, validated)
     fanned = df.withColumn(TARGET, F.explode(F.when(row_status == F.lit(OK), id_array(ok_ids)).otherwise(id_array(ko_ids))))
     if ERRORS in df.columns:
         fanned = fanned.withColumn(ERRORS, F.when(row_status == F.lit(OK), F.lit(None)).otherwise(column(ERRORS)))
@@ -124,11 +124,12 @@ def _write_group(
     drop_errors: bool,
     single_file: bool,
     staging: str,
+    validated: bool,
 ) -> None:
     text = fmt == JSON and len(frames) > 1
 
     def route(df: DataFrame) -> DataFrame:
-        data = _routed(df, targets, ids)
+        data = _routed(df, targets, ids, validated)
         if drop_errors and ERRORS in data.columns:
             data = data.drop(ERRORS)
         if fmt == CSV:
@@ -224,13 +225,18 @@ def write_targets(
     targets: Sequence[Target],
     stems_read: Iterable[str] = (),
     tag: str | None = None,
+    validated: bool = True,
 ) -> list[Written]:
     """Write the frames of one source to all of its sink targets.
 
     `frames` carry `source_file` (the stem). `stems_read` are the stems of the
     files this run read, used by `clear_stale` targets. `tag` names the write
     (such as a streaming batch id) so that a retried APPEND write replaces its
-    own earlier files instead of adding them twice.
+    own earlier files instead of adding them twice. Without `validated`, every
+    row takes the OK route.
+
+    Targets may share a path. They are then applied in order: an OVERWRITE
+    replaces the stems that an earlier target wrote, an APPEND adds to them.
     """
     if not targets:
         return []
@@ -248,24 +254,34 @@ def write_targets(
     try:
         if frames:
             for g, ((fmt, route, single), ids) in enumerate(groups.items()):
-                _write_group(spark, frames, targets, ids, fmt, route == OK, single, f"{staging}/group={g}")
+                _write_group(spark, frames, targets, ids, fmt, route == OK, single, f"{staging}/group={g}", validated)
         staged: dict[int, dict[str, list[str]]] = {}
         if fs.exists(staging):
             for group in fs.list(staging):
                 for tid, stems in _staged_stems(fs, group.path).items():
                     for stem, folders in stems.items():
                         staged.setdefault(tid, {}).setdefault(stem, []).extend(folders)
-        moves = []
+        moves: dict[tuple[str, str], list] = {}
         for tid, target in enumerate(targets):
             stems = staged.get(tid, {})
             if stems:
                 fs.mkdirs(target.path)
                 # One listing tells which stem folders exist already.
                 present = {e.name for e in fs.list(target.path) if e.is_dir}
-                moves.extend((target, stem, stems[stem], stem in present) for stem in sorted(stems))
-        # Moves are metadata operations; they run concurrently from the driver.
+                for stem in sorted(stems):
+                    folder = moves.setdefault((target.path.rstrip("/"), stem), [])
+                    folder.append((tid, target, stems[stem], stem in present or bool(folder)))
+
+        def publish(item) -> list[Written]:
+            (_, stem), steps = item
+            return [
+                _publish(fs, target, stem, parts, f"{run}-{tid}", "-".join(filter(None, (tag, f"sink{tid}"))) if tag or len(steps) > 1 else None, present)
+                for tid, target, parts, present in steps
+            ]
+
+        # Moves are metadata operations; folders are filled concurrently, each in the order of its targets.
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            written.extend(pool.map(lambda m: _publish(fs, m[0], m[1], m[2], run, tag, m[3]), moves))
+            written.extend(w for done in pool.map(publish, moves.items()) for w in done)
         for tid, target in enumerate(targets):
             if target.mode == OVERWRITE and target.clear_stale:
                 for stem in sorted(set(stems_read) - set(staged.get(tid, {}))):

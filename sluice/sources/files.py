@@ -156,12 +156,16 @@ def read_typed_groups(
 ) -> list[DataFrame]:
     """One frame per distinct schema, each reading the files typed with it.
 
-    `schemas` gives each file's own schema. When no file has a column, the
-    files are read once with inference.
+    `schemas` gives each file's own schema. Files without a column of their
+    own, such as those that hold only `{}`, still have records: they are read
+    with the most frequent schema, as rows of nulls. When no file has a
+    column, the files are read once with inference.
     """
-    typed = [(s, fs) for s, fs in schema_groups(files, schemas) if len(s.fields) > 0]
+    groups = schema_groups(files, schemas)
+    typed = [(s, fs) for s, fs in groups if len(s.fields) > 0]
     if not typed:
         return [read_files(spark, files, fmt, None, keep_file_name)]
+    typed[0] = (typed[0][0], typed[0][1] + [f for s, fs in groups if not s.fields for f in fs])
     # Building a scan (path checks, listing, analysis) is driver work; the
     # scans of the schema groups are built concurrently.
     return map_frames(lambda g: read_files(spark, g[1], fmt, g[0], keep_file_name), typed)
