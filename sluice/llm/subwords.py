@@ -34,9 +34,9 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 BPE, UNIGRAM = "bpe", "unigram"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Encoded words that a worker remembers before it starts afresh.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 #: Remembered answers on whether two pieces can stand side by side.
-KEPT_PAIRS = 500_000
+KEPT_PAIRS = 250_000
 #: Added to the lowest score for a character that the vocabulary lacks, as SentencePiece does.
 UNKNOWN_PENALTY = 10.0
 
