@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sluice.functions.checks import ERRORS
@@ -92,3 +94,19 @@ def test_overwrite_twice_with_odd_stem_names(spark, tmp_dir):
             assert not [n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))], s
         lines = [r.line for r in read_output_lines(spark, path).collect()]
         assert all(f'"run{run}"' in line for line in lines)
+
+
+@pytest.mark.parametrize("mode", ["OVERWRITE", "APPEND"])
+def test_sinks_sharing_a_path_apply_in_order(spark, tmp_dir, mode):
+    rows = [("f", "a", []), ("f", "b", ["x: es nula"]), ("g", "c", [])]
+    df = spark.createDataFrame(rows, "source_file string, name string, arraycoderrorbyfield array<string>")
+    path = f"{tmp_dir}/shared"
+    write_targets(spark, [df], [Target(path, "OK", mode=mode), Target(path, "KO", mode=mode)])
+    names = {stem: sorted(r.name for r in spark.read.json(f"{path}/{stem}").collect()) for stem in ("f", "g")}
+    assert names == {"f": ["b"] if mode == "OVERWRITE" else ["a", "b"], "g": ["c"]}
+
+
+def test_rows_of_an_unvalidated_source_are_all_accepted(spark, tmp_dir):
+    df = spark.createDataFrame([("f", "a", ["x: es nula"])], "source_file string, name string, arraycoderrorbyfield array<string>")
+    written = write_targets(spark, [df], [Target(f"{tmp_dir}/ok", "OK"), Target(f"{tmp_dir}/ko", "KO")], validated=False)
+    assert [(w.stem, w.status) for w in written] == [("f", "OK")]
