@@ -34,6 +34,8 @@ TRIGRAMS = 1 << 15
 MOST_EVIDENCE = 50.0
 #: Rows that a parent level counts for in its child's prior.
 PRIOR_ROWS = 10.0
+#: Lower-case letters stay, upper-case ones become lower-case, and other ASCII characters become spaces.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,11 @@ class TextModel:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the byte trigrams of each text between spaces, and the texts' offsets."""
-    values = [b"  " + t.encode().lower() + b" " for t in texts.fill_null("").to_pylist()]
+    """Hashes of the byte trigrams of each text's words, and the texts' offsets.
+
+    Digits and signs count as spaces, since numbers and addresses tell no language.
+    """
+    values = [b"  " + t.encode().translate(LETTERS) + b" " for t in texts.fill_null("").to_pylist()]
     data = np.frombuffer(b"".join(values), np.uint8).astype(np.uint32)
     runs = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
     return (runs * np.uint32(2654435761)) >> np.uint32(17), np.cumsum([0] + [len(v) for v in values])

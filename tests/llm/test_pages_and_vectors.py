@@ -29,6 +29,9 @@ def test_languages(spark):
     assert model.languages == ["de", "en", language.UNKNOWN]
     rows = [(1, "they think that thing", "en", "a.example.com"), (2, "schöne grüße für", None, None), (3, "", "de", "b.example.de"), (4, None, None, None)]
     found = {r.id: r.language for r in language.identify(spark.createDataFrame(rows, "id long, text string, declared string, host string"), model).collect()}
+    # Numbers and addresses must not hide the language; invented ones here.
+    numbers = spark.createDataFrame([(1, "20.118.157.107 they +1 (726) 555-7857 think 4325404893167225", None, None)], "doc_id long, text string, lang string, source string")
+    assert language.known_language(numbers, model).count() == 1
     assert found[1] == "en" and found[2] == "de" and set(found) == {1, 2, 3, 4}
 
 
