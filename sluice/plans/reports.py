@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.checks import ERRORS, column
+from sluice.functions.checks import ERRORS, IS_INT, NOT_NULL, column, failure
 from sluice.operators.routing import KO, OK, error_count, status
 from sluice.plans.dataflow import RunResult
 from sluice.operators.combine import union_all
-from sluice.sinks.outputs import folder_summary, stem_folders
+from sluice.sinks.outputs import folder_summary, read_output, stem_folders
 from sluice.sources.files import CORRUPT, SOURCE_FILE
 from sluice.sources.paths import join
 
@@ -91,6 +91,40 @@ def message_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def check_impact(df: DataFrame) -> DataFrame:
+    """Per column: all records, and those that NOT_NULL and IS_INT would reject.
+
+    `is_int_fails` is null for array and struct columns, which IS_INT refuses.
+    All columns are counted in one pass over the records.
+    """
+    impacts = []
+    for f in df.schema.fields:
+        if f.name in (SOURCE_FILE, CORRUPT):
+            continue
+        nested = isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
+        impacts.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(failure(df.schema, f.name, NOT_NULL)).alias("not_null_fails"),
+                (F.lit(None).cast("bigint") if nested else F.count_if(failure(df.schema, f.name, IS_INT))).alias("is_int_fails"),
+            )
+        )
+    return df.agg(F.array(*impacts).alias("impacts")).select(F.inline("impacts"))
+
+
+def route_counts(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per stem folder of a JSON sink path: rows that came by the OK and by the KO route.
+
+    Rejected rows carry their messages in the output, accepted ones none.
+    """
+    df = read_output(spark, path, schema=T.StructType([T.StructField(ERRORS, T.ArrayType(T.StringType()))]))
+    if df is None:
+        return None
+    ko = F.coalesce(F.size(column(ERRORS)) > 0, F.lit(False))
+    return df.groupBy(SOURCE_FILE).agg(F.count_if(~ko).alias("ok_rows"), F.count_if(ko).alias("ko_rows"))
+
+
 def top_by(df: DataFrame, value: str, key: str, n: int) -> DataFrame:
     """The n rows with the largest `value`, ties by `key` ascending, ranked from 1.
 
@@ -167,10 +201,12 @@ __all__ = [
     "KO",
     "OK",
     "carrying",
+    "check_impact",
     "folders_present",
     "hourly",
     "message_counts",
     "rejection_summary",
+    "route_counts",
     "sink_rows",
     "source_rows",
     "stale_cleanup_plan",

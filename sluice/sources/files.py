@@ -55,7 +55,7 @@ def declared_text_schema(names: Sequence[str], errors: bool = False) -> T.Struct
 def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None):
     reader = spark.read
     if fmt == JSON:
-        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).option("allowSingleQuotes", False)
     elif fmt == CSV:
         # An unquoted empty field is null and a quoted "" is the empty string:
         # Spark's default null marker ("") would turn both into null.

@@ -145,3 +145,24 @@ def test_per_file_schemas_equal_one_inference_per_file(spark, tmp_dir):
     got = file_schemas(spark, extra)
     for f in extra:
         assert got[f] == infer_schema(spark, [f]), f
+
+
+def test_a_line_is_one_object_or_one_array(spark):
+    # Deliberately malformed lines, made up for this test.
+    lines = ['{"age":1} {"age":2}', '{"age":1},{"age":2}', '{"age":3}xyz', "{'age':1}", '[{"age":1}] z', "[null]", "null", "7"]
+    df = spark.createDataFrame([(x,) for x in lines], "text string")
+    got = parse_json_lines(df, declared_text_schema(["age"])).collect()
+    assert sorted(r._corrupt_record for r in got) == sorted(lines)
+    assert all(r.age is None for r in got)
+    assert corrupt_lines(df).count() == len(lines)
+
+
+def test_numbers_keep_their_form_in_both_readers(spark, tmp_dir):
+    lines = ['{"age":1e3}', '{"age": 12.50 }', '{"age":"12.5"}', '{"age":-0.0,"n":1}', '{"age":42}', '[{"age":1E-7},{"age":2}]']
+    with open(os.path.join(tmp_dir, "a.json"), "w") as f:
+        f.write("\n".join(lines))
+    schema = declared_text_schema(["age"])
+    from_files = [r.age for r in read_source(spark, tmp_dir, schema=schema)[0].collect()]
+    from_lines = [r.age for r in parse_json_lines(spark.createDataFrame([(x,) for x in lines], "text string"), schema).collect()]
+    assert from_files == ["1e3", "12.50", "12.5", "-0.0", "42", "1E-7", "2"]
+    assert sorted(from_lines) == sorted(from_files)
