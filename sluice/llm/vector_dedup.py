@@ -5,9 +5,10 @@ codes is a cell of a grid, so two small codebooks make many cells. A vector
 lies in the cell of its nearest codes and visits the nearest other cells, in
 the order of its summed distances to both codes, going through the two sorted
 lists at once. How many cells it visits is measured: sample vectors are
-compared with all others, and the visits go on until they reach the target
-share of the links found. Every pair that meets in a cell is then checked
-exactly, in double precision.
+compared with all others and with made-up neighbours at the least cosine, and
+the visits go on until they reach the target share of both. The neighbours
+make the measure hold where links are rare. Every pair that meets in a cell is
+then checked exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -100,8 +101,20 @@ def _unit_rows(df: DataFrame) -> DataFrame:
     return rows.withColumn("scaled", scaled).select("id", F.transform("scaled", lambda x: x / norm).alias("unit"))
 
 
-def _visits_needed(rows: DataFrame, index: MultiIndex, queries: np.ndarray) -> int:
-    """Cells to visit until the queries reach TARGET_RECALL of their links, averaged over queries."""
+def _turned(queries: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The queries, each turned towards its direction until their cosine is LEAST_COSINE."""
+    aside = directions - (directions * queries).sum(1)[:, None] * queries
+    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-9)[:, None]
+    return LEAST_COSINE * queries + np.sqrt(1 - LEAST_COSINE**2) * aside
+
+
+def _visits_needed(rows: DataFrame, index: MultiIndex, sample: np.ndarray) -> int:
+    """Cells to visit until sample vectors reach TARGET_RECALL of their links, averaged over vectors, and of turned copies.
+
+    The copies are turned in directions that are random in all of space, and
+    in ones that are spread like the sample, which may fill a part of it only.
+    """
+    queries = sample[:QUERY_ROWS]
     order = index.visits(queries, len(index.first) * index.codes)
     rank = np.empty_like(order)
     np.put_along_axis(rank, order, np.arange(order.shape[1], dtype=np.int32)[None, :], axis=1)
@@ -114,50 +127,51 @@ def _visits_needed(rows: DataFrame, index: MultiIndex, queries: np.ndarray) -> i
             cell = index.visits(vectors, 1)[:, 0]
             yield pa.record_batch([pa.array(query, pa.int32()), pa.array(rank[query, cell[row]], pa.int32())], ["query", "rank"])
 
+    draw = np.random.default_rng(0)
+    spread = draw.normal(size=(len(queries), len(sample))) @ (sample - sample.mean(axis=0))
+    least = 1
+    for directions in (draw.normal(size=queries.shape), spread):
+        home = index.visits(_turned(queries, directions), 1)
+        ranks = np.take_along_axis(rank, home, axis=1)
+        least = max(least, int(np.quantile(ranks, TARGET_RECALL, method="higher")) + 1)
+
     hits = rows.select("unit").mapInArrow(found, "query int, rank int").groupBy("query", "rank").count().toPandas()
     if hits.empty:
-        return min(order.shape[1], 2 * index.codes)
+        return least
     shares = hits["count"] / hits.groupby("query")["count"].transform("sum")
     reached = shares.groupby(hits["rank"]).sum().sort_index().cumsum() / hits["query"].nunique()
-    return int(reached.index[np.searchsorted(reached.to_numpy(), TARGET_RECALL)]) + 1
+    return max(least, int(reached.index[np.searchsorted(reached.to_numpy(), TARGET_RECALL)]) + 1)
 
 
-def _compared(ids: np.ndarray, weights: np.ndarray, units: np.ndarray, visited: np.ndarray, cell: int, left: np.ndarray, right: np.ndarray | None) -> pd.DataFrame:
-    """Links and local components of one tile: pairs within `left`, or between `left` and `right`.
+def _tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Links and local components of one tile: pairs within a part of a cell's residents, or between it and another part.
 
-    A pair counts in one cell only. Two vectors may meet in the cells of both;
+    A pair counts in one cell only. Two vectors may visit each other's cells;
     then it counts in the lower one.
     """
-    other = left if right is None else right
-    a, b = np.nonzero(units[left] @ units[other].T >= LEAST_COSINE)
-    a, b = left[a], other[b]
-    if right is None:
+    cell, low, high = key
+    part = rows["part"].to_numpy()
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    ids, weights, home, units = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["home"].to_numpy(), _matrix(rows["unit"])
+    a, b = np.nonzero(units[left] @ units[right].T >= LEAST_COSINE)
+    a, b = left[a], right[b]
+    if low == high:
         a, b = a[a < b], b[a < b]
-    home = visited[:, 0]
-    at_a, at_b = home[a] == cell, home[b] == cell
-    one = at_a != at_b
-    resident, visitor = np.where(at_a, a, b)[one], np.where(at_a, b, a)[one]
-    counts = at_a & at_b
-    counts[one] = (home[visitor] > cell) | ~(visited[resident] == home[visitor][:, None]).any(axis=1)
-    a, b = a[counts], b[counts]
+    elif len(a) and home[right[0]] != cell:
+        visited = np.zeros((len(rows), len(rows["visited"].iloc[left[0]])), np.int32)
+        visited[left] = np.stack(rows["visited"].iloc[left])
+        counts = (home[b] > cell) | ~(visited[a] == home[b][:, None]).any(axis=1)
+        a, b = a[counts], b[counts]
     links = np.bincount(a, weights[b], len(ids)) + np.bincount(b, weights[a], len(ids))
-    low = ids.copy()
+    least = ids.copy()
     while True:
-        before = low.copy()
-        np.minimum.at(low, a, before[b])
-        np.minimum.at(low, b, before[a])
-        if (low == before).all():
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        if (least == before).all():
             break
     own = links > 0
-    return pd.DataFrame({"id": ids[own], "links": links[own].astype(np.int64), "low": low[own]})
-
-
-def _tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    cell, low, high = key
-    part = rows["part"].to_numpy()
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high) if high != low else None
-    visited = np.stack(rows["visited"].to_numpy())
-    return _compared(rows["node"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["unit"]), visited, cell, left, right)
+    return pd.DataFrame({"id": ids[own], "links": links[own].astype(np.int64), "low": least[own]})
 
 
 def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -197,7 +211,7 @@ def _class_links(classes: DataFrame) -> DataFrame:
     cut = max(1, sample.shape[1] // 2)
     codes = int(min(MOST_CODES, max(2, np.sqrt(count / CELL_ROWS))))
     index = MultiIndex(codebook(sample[:, :cut], codes), codebook(sample[:, cut:], codes) if sample.shape[1] > cut else np.zeros((1, 0)))
-    cells = _visits_needed(classes, index, sample[:QUERY_ROWS])
+    cells = _visits_needed(classes, index, sample)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,10 +219,16 @@ def _class_links(classes: DataFrame) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(list(visited), pa.list_(pa.int32()))], [*batch.schema.names, "visited"])
 
     placed = saved(classes.select("node", "copies", "unit").mapInArrow(place, "node long, copies long, unit array<double>, visited array<int>"), "vector-cells")
-    meeting = placed.withColumn("cell", F.explode("visited"))
-    parts = placed.select(F.explode("visited").alias("cell")).groupBy("cell").count().select("cell", F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("parts"))
-    meeting = meeting.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    meeting = meeting.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # Only pairs with a resident count, so visitors of a cell meet its residents and not each other.
+    resident = F.col("at") == 0
+    met = F.posexplode("visited").alias("at", "cell")
+    sizes = placed.select(met).groupBy("cell").agg(F.count_if(resident).alias("residents"), F.count_if(~resident).alias("visitors")).filter("residents > 0")
+    parts = sizes.select("cell", *[F.ceil(F.col(c) / TILE_ROWS).cast("int").alias(c) for c in ("residents", "visitors")])
+    meeting = placed.select("*", met).withColumns({"home": F.col("visited")[0], "visited": F.when(resident, F.col("visited"))}).join(F.broadcast(parts), "cell")
+    own = lambda count: F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1))).cast("int")
+    meeting = meeting.withColumn("part", F.when(resident, own("residents")).otherwise(F.col("residents") + own("visitors")))
+    meeting = meeting.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("residents") + F.when(resident, F.col("visitors")).otherwise(0) - 1)))
+    meeting = meeting.select("node", "copies", "unit", "visited", "home", "cell", "part", "other")
     tiles = meeting.groupBy("cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
     return saved(tiles.applyInPandas(_tile, "id long, links long, low long"), "vector-links")
 

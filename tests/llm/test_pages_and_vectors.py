@@ -55,6 +55,25 @@ def test_vector_links_reach_their_recall(spark, monkeypatch, tile):
     assert got[1006].component_id == 1005 and got[1002].component_id == 1002
 
 
+def test_rare_vector_links_are_found(spark, monkeypatch):
+    # One vector in a hundred has a near copy, so the sample vectors have hardly any link.
+    monkeypatch.setattr(vector_dedup, "QUERY_ROWS", 60)
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 4)
+    draw = np.random.default_rng(3)
+    units = draw.normal(size=(4000, 16))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    aside = draw.normal(size=(40, 16))
+    aside -= (aside * units[:40]).sum(axis=1)[:, None] * units[:40]
+    copies = units[:40] + 0.48 * aside / np.linalg.norm(aside, axis=1)[:, None]
+    both = np.concatenate([units, copies])
+    lengths = np.linalg.norm(both, axis=1)
+    want = (both @ both.T >= 0.9 * np.outer(lengths, lengths)).sum(axis=1) - 1
+    rows = [(k, v.tolist()) for k, v in enumerate(both)]
+    got = {r.vec_id: r.n_links for r in vector_dedup.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(got[i] <= n for i, n in enumerate(want))
+    assert sum(got.values()) >= 0.95 * want.sum()
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
