@@ -40,11 +40,19 @@ NAME_PART = rf"[{UPPER}][{LOWER}]+(?:[-'’][{UPPER}][{LOWER}]+)*"
 MAIL_TEXT = re.compile(r"(?<![\w.+%-])[\w+%-]+(?:\.[\w+%-]+)*@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+")
 NAME_TEXT = re.compile(rf"\b({'|'.join(TITLES)})\.? ({NAME_PART}(?: {NAME_PART})?)")
 DIGIT = re.compile(r"\d")
+PHONE_FORM = (
+    r"(?<![\w.+-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}"
+    r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4})(?![\w]|-\d)"
+)
+PHONE_TEXT = re.compile(PHONE_FORM)
 NUMBER_TEXT = re.compile(
     r"(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|-\d)"
-    r"|(?<![\w.+-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}|\d{3}-\d{3}-\d{4})(?![\w]|-\d)"
+    rf"|{PHONE_FORM}"
 )
+FIRST_DIGITS = re.compile(r"\D*\d+")
+#: The groups in which cards are printed; only the last may be short.
+CARD_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*(?:[ -]\d{1,3})?")
 
 
 def _valid_card(digits: str) -> bool:
@@ -53,6 +61,36 @@ def _valid_card(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _is_card(text: str) -> bool:
+    """Whether digits in groups are a card number, and not a phone number beside another number whose check digit is right by chance."""
+    return _valid_card(re.sub(r"\D", "", text)) and bool(CARD_GROUPS.fullmatch(text) or not PHONE_TEXT.search(text))
+
+
+def _numbers(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """`start, end, kind, value` of the addresses, card and phone numbers in a text.
+
+    Other numbers may follow a card or phone number, or stand before it, with
+    just a space between.
+    """
+    at = 0
+    while m := NUMBER_TEXT.search(text, at):
+        start, at = m.start(), 0
+        if m["ip"] and all(int(x) < 256 for x in m[0].split(".")):
+            at = m.end()
+            yield start, at, ADDRESS, m[0]
+        elif m["card"]:
+            card = m[0]
+            while len(digits := re.sub(r"\D", "", card)) >= 13 and not _is_card(card):
+                card = card[: max(card.rfind(" "), card.rfind("-"), 0)]
+            if len(digits) >= 13:
+                at = start + len(card)
+                yield start, at, CARD, digits
+        if not at and (phone := PHONE_TEXT.match(text, start)):
+            at = phone.end()
+            yield start, at, PHONE, re.sub(r"\D", "", phone[0])
+        at = at or FIRST_DIGITS.match(text, start).end()
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """`start, end, kind, value` of the personal data in a text, in order and apart from each other.
 
@@ -62,14 +100,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     found = []
     if "@" in text:
         found += [(m.start(), m.end(), MAIL, m[0].lower()) for m in MAIL_TEXT.finditer(text)]
-    for m in NUMBER_TEXT.finditer(text) if DIGIT.search(text) else ():
-        digits = re.sub(r"\D", "", m[0])
-        if m["ip"] and all(int(x) < 256 for x in m[0].split(".")):
-            found.append((m.start(), m.end(), ADDRESS, m[0]))
-        elif m["card"] and _valid_card(digits):
-            found.append((m.start(), m.end(), CARD, digits))
-        elif m["phone"]:
-            found.append((m.start(), m.end(), PHONE, digits))
+    if DIGIT.search(text):
+        found += _numbers(text)
     kinds: dict[str, str] = {}
     for m in NAME_TEXT.finditer(text) if any(title in text for title in TITLES) else ():
         first, *last = m[2].split(" ")

@@ -112,6 +112,23 @@ def test_personal_data_is_replaced_consistently(spark):
     assert rows[3].text is None and rows[4].text == "version 1.2.3, order 9807915762804491" and rows[5].text == ""
 
 
+@pytest.mark.parametrize(
+    "text, kind, value",
+    [
+        # Invented card and phone numbers.
+        ("4845168114407329 12/27", private_data.CARD, "4845168114407329"),
+        ("4845 1681 1440 7329 123", private_data.CARD, "4845168114407329"),
+        ("27 4845168114407329", private_data.CARD, "4845168114407329"),
+        ("555-123-4567 2024", private_data.PHONE, "5551234567"),
+        ("2024 555-123-4567", private_data.PHONE, "5551234567"),
+        ("555.123.4567, later", private_data.PHONE, "5551234567"),
+        ("020 7946 0958", private_data.PHONE, "02079460958"),
+    ],
+)
+def test_numbers_beside_others_are_found(text, kind, value):
+    assert [e[2:] for e in private_data.find_entities(text)] == [(kind, value)]
+
+
 def test_clashing_surrogates_move_on(spark, monkeypatch):
     # With one digit for all first choices, every phone number clashes at first.
     real = private_data.surrogate
