@@ -26,6 +26,23 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words as they are written, and the offsets at which each text's words begin (one more than texts).
+
+    A null text has no words.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
+    split = pc.ascii_split_whitespace(trimmed)
+    counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+    words = split.flatten()
+    # An empty text is split into one empty word.
+    empty = pc.equal(pc.binary_length(trimmed), 0).to_numpy(zero_copy_only=False)
+    if empty.any():
+        words = words.filter(pa.array(~np.repeat(empty, counts)))
+        counts[empty] = 0
+    return words, np.concatenate([[0], np.cumsum(counts)])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and the offsets at which each text's words begin (one more than texts).
 
