@@ -8,7 +8,8 @@ Phases always run in this order, whatever order the document lists steps in:
 3. all VALIDATE_FIELDS steps of a source, in document order, as one
    projection;
 4. all ADD_FIELDS steps of a source, in order, each seeing earlier fields;
-5. every sink of a source, fed by one scan for all its targets.
+5. every sink, in document order across sources; each source is scanned once
+   for all its sinks.
 
 Each run stamps CURRENT_TIMESTAMP with one time, so all rows and sinks of a
 run agree. Relative paths in the document resolve against `base`.
@@ -27,8 +28,8 @@ from pyspark.sql import types as T
 from sluice.operators.combine import map_frames
 from sluice.operators.fields import add_fields, run_time
 from sluice.operators.validate import validate_steps
-from sluice.plans.document import DocumentError, Plan, SourceSpec, check_document
-from sluice.sinks.writer import Target, Written, write_targets
+from sluice.plans.document import DocumentError, Plan, SinkSpec, SourceSpec, check_document
+from sluice.sinks.writer import FOLDERS, Routable, Target, Written, write_sinks
 from sluice.sources.files import CSV, SCOPE_FILE, SCOPE_SOURCE, SOURCE_FILE, read_source, read_typed_groups
 from sluice.sources.shapes import infer_types
 from sluice.sources.paths import FileSystem, join, list_data_files, stem_of
@@ -170,21 +171,17 @@ def run_dataflows(
         result.frames[name] = map_frames(transform, frames)
 
     if write:
-        for name in plan.names:
-            targets = [
-                Target(
-                    join(sink_base if sink_base is not None else base, p),
-                    s.status,
-                    s.fmt,
-                    s.mode,
-                    bool(s.options.get("clearStale", False)),
-                    bool(s.options.get("singleFile", True)),
-                )
-                for s in plan.sinks
-                if s.input == name
-                for p in s.paths
-            ]
-            if targets:
-                result.written.extend(write_targets(spark, result.frames[name], targets, result.stems_read[name], validated=result.validated(name)))
+        sources = {name: Routable(frames, result.stems_read[name], result.validated(name)) for name, frames in result.frames.items()}
+        sink_root = sink_base if sink_base is not None else base
+        sinks = [(s.input, target_of(s, join(sink_root, p))) for s in plan.sinks for p in s.paths]
+        result.written = write_sinks(spark, sources, sinks)
     return result
 
+
+def target_of(sink: SinkSpec, path: str) -> Target:
+    """One of a sink's paths as the writer takes it."""
+    options = sink.options
+    return Target(
+        path, sink.status, sink.fmt, sink.mode,
+        bool(options.get("clearStale", False)), bool(options.get("singleFile", True)), options.get("layout", FOLDERS),
+    )

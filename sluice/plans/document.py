@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from sluice.functions.checks import CHECKS, IS_INT
 from sluice.operators.fields import CONCAT, CURRENT_TIMESTAMP, FUNCTIONS
 from sluice.operators.routing import OK, STATUSES
-from sluice.sinks.writer import APPEND, SAVE_MODES
+from sluice.sinks.writer import APPEND, LAYOUTS, PARTITIONS, SAVE_MODES
 from sluice.sources.files import FORMATS, JSON, SCOPE_SOURCE, SCOPES
 
 VALIDATE_FIELDS = "VALIDATE_FIELDS"
@@ -202,6 +202,8 @@ def structure(doc) -> tuple[Plan | None, list[str]]:
         if not isinstance(sink, Mapping):
             defects.append(f"{where} is not an object")
             continue
+        if not _is_text(sink.get("name")):
+            defects.append(f"{where} lacks a name")
         source = sink.get("input")
         if source not in known:
             defects.append(f"{where} input {source!r} is not a source")
@@ -222,6 +224,12 @@ def structure(doc) -> tuple[Plan | None, list[str]]:
         for k, v in options.items():
             if not isinstance(v, bool):
                 defects.append(f"{where} option {k} must be true or false")
+        if "layout" in sink:
+            options["layout"] = sink["layout"]
+            if sink["layout"] not in LAYOUTS:
+                defects.append(f"{where} has unknown layout {sink['layout']!r}")
+            elif sink["layout"] == PARTITIONS and sink.get("clearStale"):
+                defects.append(f"{where} cannot clear stale output in layout {PARTITIONS}")
         sinks.append(SinkSpec(fi, ki, sink.get("name"), source, st, fmt, mode, tuple(paths), options))
     plan = Plan(tuple(sources), tuple(steps), tuple(sinks), tuple(names))
     return plan, defects

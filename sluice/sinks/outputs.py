@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,19 +12,28 @@ from sluice.sources.files import CSV, CSV_NULL_MARKER, JSON, SOURCE_FILE
 from sluice.sources.paths import FileSystem, decoded_file_name, glob_escape, is_data_file_name
 
 PART_FILE = "part_file"
+PARTITION = SOURCE_FILE + "="
 
 
 def stem_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """(stem, folder) for every visible stem folder under a sink path."""
+    """(stem, folder) for every visible stem folder under a sink path, in either layout."""
     fs = FileSystem(spark, path)
     if not fs.exists(path):
         return []
-    return sorted((e.name, e.path) for e in fs.list(path) if e.is_dir and is_data_file_name(e.name))
+    return sorted((_plain(e.name), e.path) for e in fs.list(path) if e.is_dir and is_data_file_name(e.name))
+
+
+def _plain(folder: str) -> str:
+    return unquote(folder.removeprefix(PARTITION)) if folder.startswith(PARTITION) else folder
 
 
 def folder_of(file_path: Column) -> Column:
-    """Name of the folder holding a file, from the scan's encoded file path."""
-    return decoded_file_name(F.regexp_extract(file_path, r"/([^/]+)/[^/]+$", 1))
+    """Stem of the folder holding a file, from the scan's encoded file path.
+
+    A partition folder has the stem in escaped form behind its column's name.
+    """
+    folder = decoded_file_name(F.regexp_extract(file_path, r"/([^/]+)/[^/]+$", 1))
+    return F.when(folder.startswith(PARTITION), decoded_file_name(F.substr(folder, F.lit(len(PARTITION) + 1)))).otherwise(folder)
 
 
 def read_output(spark: SparkSession, path: str, fmt: str = JSON, schema: T.StructType | None = None) -> DataFrame | None:

@@ -1,32 +1,40 @@
 """Sinks: write routed rows per input-file stem, to JSON Lines or CSV.
 
-Every sink target of a source is fed by ONE scan of that source: each row is
-routed (OK or KO), fanned out to the targets of its route, and written by a
-single partitioned write keyed by (target, stem) into a hidden staging folder
-under the first target path. The staged stem folders are then moved into
-`<path>/<stem>`, which is a metadata operation per folder:
-
-* OVERWRITE replaces only the stems that received rows; other stems keep
-  their old files. With `clear_stale`, stems of this run's input files that
-  now route nothing lose their old folder. Replaced output is never deleted:
-  it moves to the hidden folder `<path>/_replaced-<run>/<stem>/`, out of
-  readers' sight, for an operator to inspect or purge.
-* APPEND adds this run's part file next to the existing ones.
-* A stem with no routed rows gets no folder.
-
-By default each stem folder gets one part file (the rows of a stem are
-shuffled to one task). `single_file=False` skips that shuffle and lets each
-scan task write its own part of a stem, which is the choice for very large
-inputs. Staged data is hidden from readers (its folder starts with '_'), so
-a run stopped midway leaves no partial output visible; a rerun of an
-OVERWRITE job replaces whatever the stopped run moved.
+Sinks take effect in the order they are given in, whichever source they read:
+
+1. Stage. Each source is scanned once for all of its sinks. A row is routed
+   (OK or KO), fanned out to the targets of its route and written by one
+   partitioned write keyed by (target, stem) into a hidden folder. JSON lines
+   are rendered before the shuffle that brings a stem together, so the task of
+   a large stem only copies text.
+2. Publish. When all sources are staged, every stem's folder `<path>/<stem>`
+   goes through the sinks that concern it, one after the other. OVERWRITE puts
+   the staged folder in place of the present one. APPEND adds part files. With
+   `clear_stale`, stems that this run read and that now route nothing lose
+   their folder. A stem without routed rows gets none.
+
+Replaced output is not deleted. It moves to the session's checkpoint folder,
+away from all sink paths, or next to the sink path where that folder is unset
+or on another file system.
+
+By default each stem folder gets one part file. `single_file=False` skips the
+shuffle and lets each scan task write its own part. A run stopped while
+staging leaves nothing visible, and a rerun of an OVERWRITE job replaces what
+a stopped run published.
+
+Publishing moves one folder per stem from the driver. Where that is too slow
+(very many stems, or an object store), `layout=PARTITIONS` writes a sink as a
+partitioned dataset, `<path>/source_file=<stem>/`, straight into its path.
+Spark's own committer does the work there, with no call per stem, and
+OVERWRITE is Spark's dynamic partition overwrite. Each such sink scans its
+source by itself.
 """
 
 from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -43,6 +51,9 @@ from sluice.sources.paths import FileSystem
 OVERWRITE = "OVERWRITE"
 APPEND = "APPEND"
 SAVE_MODES = (OVERWRITE, APPEND)
+FOLDERS = "FOLDERS"
+PARTITIONS = "PARTITIONS"
+LAYOUTS = (FOLDERS, PARTITIONS)
 
 TARGET = "_sink_target"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -59,6 +70,7 @@ class Target:
     mode: str = APPEND
     clear_stale: bool = False
     single_file: bool = True
+    layout: str = FOLDERS
 
     def __post_init__(self):
         if self.status not in (OK, KO):
@@ -67,6 +79,23 @@ class Target:
             raise ValueError(f"unknown sink format {self.fmt!r}")
         if self.mode not in SAVE_MODES:
             raise ValueError(f"unknown save mode {self.mode!r}")
+        if self.layout not in LAYOUTS:
+            raise ValueError(f"unknown sink layout {self.layout!r}")
+        if self.layout == PARTITIONS and self.clear_stale:
+            raise ValueError(f"layout {PARTITIONS} cannot clear stale output")
+
+
+@dataclass(frozen=True)
+class Routable:
+    """The final rows of a source, which carry `source_file` (the stem).
+
+    `stems_read` are the stems of the files that this run read, used by
+    `clear_stale` sinks. Without `validated`, every row takes the OK route.
+    """
+
+    frames: Sequence[DataFrame]
+    stems_read: Iterable[str] = ()
+    validated: bool = True
 
 
 @dataclass(frozen=True)
@@ -108,109 +137,97 @@ def _routed(df: DataFrame, targets: Sequence[Target], ids: Sequence[int], valida
     return fanned
 
 
-def _json_text(data: DataFrame) -> DataFrame:
-    """Rows as JSON Lines text, typed as their own frame types (nulls left out)."""
-    payload = [column(c) for c in data.columns if c not in (TARGET, SOURCE_FILE)]
+def _rendered(df: DataFrame, fmt: str) -> DataFrame:
+    """Rows as the sink's writer takes them: CSV columns, or JSON Lines text with nulls left out.
+
+    Each frame's rows are rendered with its own types, so frames whose files
+    are typed alone can be written together.
+    """
+    if fmt == CSV:
+        return csv_ready(df)
+    payload = [column(c) for c in df.columns if c not in (TARGET, SOURCE_FILE)]
     options = {"timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
-    return data.select(TARGET, SOURCE_FILE, F.to_json(F.struct(*payload), options).alias("value"))
+    return df.select(*[c for c in (TARGET, SOURCE_FILE) if c in df.columns], F.to_json(F.struct(*payload), options).alias("value"))
 
 
-def _write_group(
-    spark: SparkSession,
-    frames: Sequence[DataFrame],
-    targets: Sequence[Target],
-    ids: Sequence[int],
-    fmt: str,
-    drop_errors: bool,
-    single_file: bool,
-    staging: str,
-    validated: bool,
-) -> None:
-    text = fmt == JSON and len(frames) > 1
-
-    def route(df: DataFrame) -> DataFrame:
-        data = _routed(df, targets, ids, validated)
-        if drop_errors and ERRORS in data.columns:
-            data = data.drop(ERRORS)
-        if fmt == CSV:
-            return csv_ready(data)
-        return _json_text(data) if text else data
-
-    routed = map_frames(route, frames)
-    if text:
-        # Frames typed per file (schema scope FILE) differ in columns and
-        # types: each is rendered as JSON text with its own types, and the
-        # texts are written together in one job.
-        routed = [union_all(routed)]
-        fmt = "TEXT"
-    for n, data in enumerate(routed):
-        if single_file:
-            data = data.repartition(TARGET, SOURCE_FILE)
-        writer = (
-            data.write.mode("error")
-            .partitionBy(TARGET, SOURCE_FILE)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .option("timeZone", "UTC")
-        )
-        out = f"{staging}/frame={n}"
-        if fmt == JSON:
-            writer.json(out)
-        elif fmt == "TEXT":
-            writer.text(out)
-        else:
-            writer.option("header", True).csv(out)
+def _write(df: DataFrame, fmt: str, keys: Sequence[str], single_file: bool, path: str, mode: str = "error") -> None:
+    """One partitioned write; with `single_file` all rows of a key go to one task."""
+    data = df.repartition(*keys) if single_file else df
+    writer = data.write.mode(mode).partitionBy(*keys).option("partitionOverwriteMode", "dynamic")
+    if fmt == CSV:
+        writer.option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").option("header", True).csv(path)
+    else:
+        writer.text(path)
+
+
+def _stage(source: Routable, targets: Sequence[Target], ids: Sequence[int], staging: str) -> None:
+    """Write one source's rows for the targets `ids` under the staging folder.
+
+    JSON targets share one write, since an OK row's missing error list is an
+    absent key; CSV headers differ by route.
+    """
+    groups: dict[tuple, list[int]] = {}
+    for i in ids:
+        t = targets[i]
+        groups.setdefault((t.fmt, t.status if t.fmt == CSV else None, t.single_file), []).append(i)
+    for (fmt, route, single_file), members in groups.items():
+
+        def routed(df: DataFrame) -> DataFrame:
+            data = _routed(df, targets, members, source.validated)
+            return _rendered(data.drop(ERRORS) if route == OK else data, fmt)
+
+        frames = map_frames(routed, source.frames)
+        for n, data in enumerate(frames if fmt == CSV else [union_all(frames)]):
+            _write(data, fmt, (TARGET, SOURCE_FILE), single_file, f"{staging}/write-{members[0]}-{n}")
 
 
 def _staged_stems(fs: FileSystem, staging: str) -> dict[int, dict[str, list[str]]]:
     """target id -> stem -> staged folders holding its part files."""
     found: dict[int, dict[str, list[str]]] = {}
-    if not fs.exists(staging):
-        return found
-    for frame in fs.list(staging):
-        if not frame.is_dir:
-            continue
-        for target_dir in fs.list(frame.path):
-            if not target_dir.is_dir or not target_dir.name.startswith(TARGET + "="):
-                continue
-            tid = int(target_dir.name.split("=", 1)[1])
-            for stem_dir in fs.list(target_dir.path):
-                if stem_dir.is_dir and stem_dir.name.startswith(SOURCE_FILE + "="):
-                    stem = unquote(stem_dir.name.split("=", 1)[1])
-                    found.setdefault(tid, {}).setdefault(stem, []).append(stem_dir.path)
+    for write in fs.list(staging) if fs.exists(staging) else []:
+        for target_dir in fs.list(write.path):
+            if target_dir.is_dir and target_dir.name.startswith(TARGET + "="):
+                stems = found.setdefault(int(target_dir.name.split("=", 1)[1]), {})
+                for stem_dir in fs.list(target_dir.path):
+                    if stem_dir.is_dir and stem_dir.name.startswith(SOURCE_FILE + "="):
+                        stems.setdefault(unquote(stem_dir.name.split("=", 1)[1]), []).append(stem_dir.path)
     return found
 
 
-def _set_aside(fs: FileSystem, target: Target, stem: str, path: str, run: str) -> None:
-    """Move older output out of view into <path>/_replaced-<run>/<stem>/ (never deleted)."""
-    keep = f"{target.path.rstrip('/')}/_replaced-{run}/{stem}"
-    fs.mkdirs(keep)
-    fs.rename(path, keep + "/" + path.rstrip("/").rsplit("/", 1)[-1])
+class _Replaced:
+    """Where the output that a run replaces goes."""
 
+    def __init__(self, spark: SparkSession, fs: FileSystem, run: str):
+        self.fs, self.run = fs, run
+        kept = spark.sparkContext.getCheckpointDir()
+        self.root = kept if kept and FileSystem(spark, kept).uri() == fs.uri() else None
 
-def _publish(
-    fs: FileSystem, target: Target, stem: str, staged: list[str], run: str, tag: str | None = None, present: bool = True
-) -> Written:
-    """Move one stem's staged parts into <path>/<stem> (the target folder exists).
+    def take(self, sink: int, target: Target, stem: str, path: str) -> None:
+        """Move a folder or file of a sink's stem out of the sink's path."""
+        path = path.rstrip("/")
+        root = (self.root or target.path.rstrip("/").rpartition("/")[0]).rstrip("/")
+        folder = f"{root}/_replaced-{self.run}/{sink}/{stem}"
+        self.fs.mkdirs(folder)
+        self.fs.rename(path, folder + "/" + path.rsplit("/", 1)[-1])
 
-    `present` is False when the stem folder is known to be absent (from one
-    listing of the target folder), which saves a lookup per stem.
-    """
+
+def _publish(fs: FileSystem, replaced: _Replaced, sink: int, target: Target, stem: str, staged: list[str], prefix: str, present: bool) -> Written:
+    """Bring one stem's staged parts into <path>/<stem>, which is there already if `present`."""
     final = target.path.rstrip("/") + "/" + stem
     if target.mode == OVERWRITE:
-        if present and fs.exists(final):
-            _set_aside(fs, target, stem, final, run)
+        if present:
+            replaced.take(sink, target, stem, final)
         fs.rename(staged[0], final)
         for extra in staged[1:]:
             for part in fs.list(extra):
                 fs.rename(part.path, final + "/" + part.name)
         return Written(target.path, stem, target.status, "replaced")
-    prefix = "" if tag is None else f"{tag}-"
-    if tag is not None and present and fs.exists(final):
-        # A tagged write (one streaming batch) may be retried: files the same
-        # write published on an earlier attempt are set aside, not doubled.
+    if present and prefix:
+        # A tagged write (one streaming batch) may be retried: files that an
+        # earlier attempt published are set aside, not doubled.
         for old in fs.list(final):
             if old.name.startswith(prefix):
-                _set_aside(fs, target, stem, old.path, run)
+                replaced.take(sink, target, stem, old.path)
     fs.mkdirs(final)
     for folder in staged:
         for part in fs.list(folder):
@@ -219,77 +236,89 @@ def _publish(
     return Written(target.path, stem, target.status, "appended")
 
 
-def write_targets(
-    spark: SparkSession,
-    frames: Sequence[DataFrame],
-    targets: Sequence[Target],
-    stems_read: Iterable[str] = (),
-    tag: str | None = None,
-    validated: bool = True,
-) -> list[Written]:
-    """Write the frames of one source to all of its sink targets.
+def _write_partitions(source: Routable, target: Target) -> None:
+    """Write a sink as a partitioned dataset, straight into its path."""
+    def routed(df: DataFrame) -> DataFrame:
+        rows = df.filter(status(df, source.validated) == target.status)
+        return _rendered(rows.drop(ERRORS) if target.status == OK else rows, target.fmt)
 
-    `frames` carry `source_file` (the stem). `stems_read` are the stems of the
-    files this run read, used by `clear_stale` targets. `tag` names the write
-    (such as a streaming batch id) so that a retried APPEND write replaces its
-    own earlier files instead of adding them twice. Without `validated`, every
-    row takes the OK route.
+    frames = map_frames(routed, source.frames)
+    # Only the first frame may replace: the others add to the same run's output.
+    for n, data in enumerate(frames if target.fmt == CSV else [union_all(frames)]):
+        _write(data, target.fmt, (SOURCE_FILE,), target.single_file, target.path, "overwrite" if target.mode == OVERWRITE and n == 0 else "append")
 
-    Targets may share a path. They are then applied in order: an OVERWRITE
-    replaces the stems that an earlier target wrote, an APPEND adds to them.
+
+def write_sinks(
+    spark: SparkSession, sources: Mapping[str, Routable], sinks: Sequence[tuple[str, Target]], tag: str | None = None
+) -> list[Written]:
+    """Write sources to sinks, given as (source name, target) in the order they take effect in.
+
+    Sinks may share paths, also those of different sources. `tag` names the
+    write (such as a streaming batch id) so that a retried APPEND write
+    replaces its own earlier files instead of adding them twice. Returns the
+    stem folders that changed; those of `PARTITIONS` sinks are left to Spark
+    and not listed.
     """
-    if not targets:
+    sinks = [(name, target) for name, target in sinks if sources[name].frames or target.clear_stale]
+    if not sinks:
         return []
-    frames = list(frames)
+    targets = [target for _, target in sinks]
     fs = FileSystem(spark, targets[0].path)
     run = uuid.uuid4().hex
+    replaced = _Replaced(spark, fs, run)
     staging = targets[0].path.rstrip("/") + f"/_staging-{run}"
-    # One write per output shape: JSON targets share one write (an OK row's
-    # missing error list is simply an absent key); CSV headers differ by route.
-    groups: dict[tuple, list[int]] = {}
-    for i, t in enumerate(targets):
-        key = (t.fmt, t.status if t.fmt == CSV else None, t.single_file)
-        groups.setdefault(key, []).append(i)
-    written: list[Written] = []
     try:
-        if frames:
-            for g, ((fmt, route, single), ids) in enumerate(groups.items()):
-                _write_group(spark, frames, targets, ids, fmt, route == OK, single, f"{staging}/group={g}", validated)
-        staged: dict[int, dict[str, list[str]]] = {}
-        if fs.exists(staging):
-            for group in fs.list(staging):
-                for tid, stems in _staged_stems(fs, group.path).items():
-                    for stem, folders in stems.items():
-                        staged.setdefault(tid, {}).setdefault(stem, []).extend(folders)
-        moves: dict[tuple[str, str], list] = {}
-        for tid, target in enumerate(targets):
-            stems = staged.get(tid, {})
-            if stems:
-                fs.mkdirs(target.path)
+        for name, source in sources.items():
+            ids = [i for i, (of, t) in enumerate(sinks) if of == name and t.layout == FOLDERS]
+            if ids and source.frames:
+                _stage(source, targets, ids, staging)
+        for name, target in sinks:
+            if target.layout == PARTITIONS and sources[name].frames:
+                _write_partitions(sources[name], target)
+        staged = _staged_stems(fs, staging)
+
+        # What happens to each stem folder, in the order of the sinks; None clears it.
+        steps: dict[tuple[str, str], list[tuple[int, list[str] | None]]] = {}
+        present: dict[str, set[str]] = {}
+        for i, (name, target) in enumerate(sinks):
+            path, stems = target.path.rstrip("/"), staged.get(i, {})
+            stale = set(sources[name].stems_read) - set(stems) if target.clear_stale and target.mode == OVERWRITE else ()
+            for stem in [*sorted(stems), *sorted(stale)]:
+                steps.setdefault((path, stem), []).append((i, stems.get(stem)))
+            if (stems or stale) and path not in present:
+                fs.mkdirs(path)
                 # One listing tells which stem folders exist already.
-                present = {e.name for e in fs.list(target.path) if e.is_dir}
-                for stem in sorted(stems):
-                    folder = moves.setdefault((target.path.rstrip("/"), stem), [])
-                    folder.append((tid, target, stems[stem], stem in present or bool(folder)))
+                present[path] = {e.name for e in fs.list(path) if e.is_dir}
 
         def publish(item) -> list[Written]:
-            (_, stem), steps = item
-            return [
-                _publish(fs, target, stem, parts, f"{run}-{tid}", "-".join(filter(None, (tag, f"sink{tid}"))) if tag or len(steps) > 1 else None, present)
-                for tid, target, parts, present in steps
-            ]
-
-        # Moves are metadata operations; folders are filled concurrently, each in the order of its targets.
+            (path, stem), changes = item
+            there, done = stem in present[path], []
+            for i, parts in changes:
+                if parts:
+                    label = "-".join(filter(None, (tag, f"sink{i}"))) + "-" if tag or len(changes) > 1 else ""
+                    done.append(_publish(fs, replaced, i, targets[i], stem, parts, label, there))
+                elif there:
+                    replaced.take(i, targets[i], stem, f"{path}/{stem}")
+                    done.append(Written(targets[i].path, stem, targets[i].status, "cleared"))
+                there = bool(parts)
+            return done
+
+        # Moves are metadata operations; folders are filled concurrently.
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            written.extend(w for done in pool.map(publish, moves.items()) for w in done)
-        for tid, target in enumerate(targets):
-            if target.mode == OVERWRITE and target.clear_stale:
-                for stem in sorted(set(stems_read) - set(staged.get(tid, {}))):
-                    final = target.path.rstrip("/") + "/" + stem
-                    if fs.exists(final):
-                        _set_aside(fs, target, stem, final, run)
-                        written.append(Written(target.path, stem, target.status, "cleared"))
+            return [w for done in pool.map(publish, steps.items()) for w in done]
     finally:
         if fs.exists(staging):
             fs.delete(staging)
-    return written
+
+
+def write_targets(
+    spark: SparkSession,
+    frames: Sequence[DataFrame],
+    targets: Sequence[Target],
+    stems_read: Iterable[str] = (),
+    tag: str | None = None,
+    validated: bool = True,
+) -> list[Written]:
+    """Write the frames of one source to all of its targets, in order (see `write_sinks`)."""
+    source = Routable(list(frames), list(stems_read), validated)
+    return write_sinks(spark, {"": source}, [("", target) for target in targets], tag)

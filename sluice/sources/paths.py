@@ -91,6 +91,10 @@ class FileSystem:
         if not self._fs.rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def uri(self) -> str:
+        """Scheme and authority that name this file system."""
+        return str(self._fs.getUri().toString())
+
     def qualify(self, path: str) -> str:
         return str(self._fs.makeQualified(self._path(path)).toString())
 
