@@ -20,14 +20,15 @@ PREFIX_CHARS = 256
 BROADCAST_GROUPS = 500_000
 
 
-def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False) -> DataFrame:
+def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False, marks: bool = False) -> DataFrame:
     """One row per document with the document that stays for its text.
 
     Returns `<id_col>, keep_id, group_size, kept, digest`. Of equal texts, the
     row with the largest id stays; of rows that share that id too, exactly one
     has `kept`. A null text counts as empty; a null id is smaller than any
     other. `digest` is null for texts that were told apart without reading
-    them in full, unless `digests` asks for it everywhere.
+    them in full, unless `digests` asks for it everywhere. With `marks`, a
+    column `mark` holds a 64-bit hash of each text that was read in full.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = pick(docs, id_col, text_col).toDF("id", "text").select(
@@ -52,6 +53,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.monotonically_increasing_id().alias("row"),
             candidate.alias("candidate"),
             (full if digests else F.when(candidate, full)).alias("digest"),
+            *([F.when(candidate, F.xxhash64("text")).alias("mark")] if marks else []),
         ),
         "copy-digests",
     )
@@ -66,25 +68,30 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"),
         "digest",
+        *(["mark"] if marks else []),
     )
     single = hashed.filter("not candidate").select(
-        F.col("id").alias(id_col), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
+        F.col("id").alias(id_col), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest", *(["mark"] if marks else [])
     )
     return copies.unionByName(single)
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; of wholly equal rows one stays."""
+    """The documents that stay, with all their columns; of wholly equal rows one stays.
+
+    Rows that go are known by id and a hash of their text. Only where an id
+    repeats with the same text are rows compared with each other.
+    """
     names = docs.columns
-    digest = F.sha2(F.coalesce(F.col(f"c{names.index(text_col)}"), F.lit("")), 256)
-    rows = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumns({"id": F.col(f"c{names.index(id_col)}"), "digest": digest})
-    gone = find_copies(docs, id_col, text_col).filter("not kept").groupBy(F.col(id_col).alias("gone_id"), F.col("digest").alias("gone_digest")).agg(
-        F.max(F.col("keep_id").eqNullSafe(F.col(id_col))).alias("repeated")
-    )
-    joined = rows.join(saved(gone, "copies-gone"), F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("digest") == F.col("gone_digest")), "left")
-    single = joined.filter("gone_digest is null")
-    repeated = joined.filter("repeated").dropDuplicates(["id", "digest"])
-    return single.unionByName(repeated).select(*[F.col(f"c{i}") for i in range(len(names))]).toDF(*names)
+    mark = F.xxhash64(F.coalesce(F.col(f"c{names.index(text_col)}"), F.lit("")))
+    rows = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumns({"id": F.col(f"c{names.index(id_col)}"), "mark": mark})
+    found = find_copies(docs, id_col, text_col, marks=True).filter("not kept").toDF("gone_id", "keep_id", "group_size", "kept", "digest", "gone_mark")
+    gone = saved(found.groupBy("gone_id", "gone_mark").agg(F.max(F.col("keep_id").eqNullSafe(F.col("gone_id"))).alias("repeated")), "copies-gone")
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("mark") == F.col("gone_mark"))
+    stay = rows.join(gone, same, "left_anti")
+    if not gone.filter("repeated").isEmpty():
+        stay = stay.unionByName(rows.join(gone.filter("repeated"), same, "left_semi").dropDuplicates(["id", "mark"]))
+    return stay.select(*[F.col(f"c{i}") for i in range(len(names))]).toDF(*names)
 
 
 def document_copies(spark, tables_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ UNKNOWN = "und"
 TRIGRAMS = 1 << 15
 #: Trigrams of one text overlap and repeat, so together they count as this many at most.
 MOST_EVIDENCE = 50.0
+SLICE_BYTES = 1 << 20
 #: Rows that a parent level counts for in its child's prior.
 PRIOR_ROWS = 10.0
 #: Lower-case letters stay, upper-case ones become lower-case, and other ASCII characters become spaces.
@@ -60,14 +60,16 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_text_model(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> TextModel:
     """Trigram statistics of all labelled documents.
 
-    Labels are two- or three-letter codes, which bounds what reaches the
-    driver: one row of counts per code. Other labels and nulls are ignored.
+    Of a label such as `pt-BR` or `EN` the lower-cased first part counts. It
+    has two or three letters, which bounds what reaches the driver: one row of
+    counts per language. Other labels and nulls are ignored. Without any label
+    the model knows no language but UNKNOWN.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 grams, at = _trigrams(part.column("text"))
                 labels, code = np.unique(part.column("label").to_pylist(), return_inverse=True)
                 of = np.repeat(code, np.diff(at))[: len(grams)]
@@ -80,7 +82,8 @@ def train_text_model(docs: DataFrame, text_col: str = "text", label_col: str = "
         counts = np.sum([np.asarray(c) for c in table.column("counts").to_pylist()], axis=0)
         return pa.table({"label": [table.column("label")[0].as_py()], "counts": pa.array([counts], pa.list_(pa.int64()))})
 
-    rows = pick(docs, text_col, label_col).toDF("text", "label").filter(F.col("label").rlike("^[a-z]{2,3}$") & (F.length("text") > 0))
+    code = F.lower(F.regexp_extract(F.coalesce(F.col("label"), F.lit("")), r"^([A-Za-z]{2,3})(?:[-_].*)?$", 1))
+    rows = pick(docs, text_col, label_col).toDF("text", "label").select("text", code.alias("label")).filter("label <> '' and length(text) > 0")
     kind = "label string, counts array<long>"
     found = sorted(rows.mapInArrow(count, kind).groupBy("label").applyInArrow(total, kind).collect())
     counts = np.array([row.counts for row in found], float).reshape(-1, TRIGRAMS) + 0.5
@@ -92,16 +95,17 @@ def train_text_model(docs: DataFrame, text_col: str = "text", label_col: str = "
 def text_evidence(text: Column, model: TextModel) -> Column:
     """Log-likelihood of a text in each language of the model, least evidence for an empty or null text."""
 
-    @F.pandas_udf("array<float>")
-    def score(texts: pd.Series) -> pd.Series:
-        out = []
-        for part in slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
+    @F.arrow_udf("array<float>")
+    def score(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES):
             grams, at = _trigrams(part.column("text"))
             lengths = np.diff(at)
             lengths[-1] -= 2
             sums = np.stack([np.add.reduceat(own[grams], at[:-1], dtype=np.float64) for own in model.weights], axis=1)
-            out += list((sums * np.minimum(1, MOST_EVIDENCE / lengths)[:, None]).astype(np.float32))
-        return pd.Series(out)
+            found.append((sums * np.minimum(1, MOST_EVIDENCE / lengths)[:, None]).astype(np.float32))
+        flat = np.concatenate([*found, np.empty((0, len(model.languages)), np.float32)])
+        return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * len(model.languages), flat.ravel())
 
     return score(text)
 
@@ -120,6 +124,11 @@ def _sums(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.groupBy(key).agg(F.array(*[F.sum(F.col("by_text")[i]) for i in range(size)]).alias(f"of_{key}"))
 
 
+def _others(sums: str) -> Column:
+    """A group's sums without the row itself, whose text counts once only."""
+    return F.zip_with(sums, "by_text", lambda all_rows, own: F.greatest(all_rows - own, F.lit(0.0)))
+
+
 def _smoothed(own: Column, parent: Column) -> Column:
     """Shares of `own` counts, drawn towards the parent's shares."""
     total = F.aggregate(own, F.lit(0.0), lambda s, x: s + x)
@@ -157,16 +166,11 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     overall = F.array(*[F.lit(float(x)) for x in shares])
 
     hosts = told.select("host", "domain", "by_text")
-    prior = saved(
-        _sums(hosts, "host", size)
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .join(_sums(hosts, "domain", size), "domain")
-        .select("host", F.transform(_smoothed(F.col("of_host"), _smoothed(F.col("of_domain"), overall)), F.ln).alias("prior")),
-        "language-hosts",
-    )
+    of_hosts = _sums(hosts, "host", size).withColumn("domain", F.substring_index("host", ".", -2)).join(_sums(hosts, "domain", size), "domain").drop("domain")
     declared, suffix = (saved(_sums(told, key, size), f"language-{key}") for key in ("declared", "suffix"))
-    fused = _posterior(F.col("seen"), F.col("prior"), _likelihood(F.col("of_declared"), overall), _likelihood(F.col("of_suffix"), overall))
-    joined = told.join(prior, "host").join(declared, "declared").join(suffix, "suffix").select("id", "by_text", fused.alias("fused"))
+    prior = F.transform(_smoothed(_others("of_host"), _smoothed(_others("of_domain"), overall)), F.ln)
+    fused = _posterior(F.col("seen"), prior, _likelihood(_others("of_declared"), overall), _likelihood(_others("of_suffix"), overall))
+    joined = told.join(saved(of_hosts, "language-hosts"), "host").join(declared, "declared").join(suffix, "suffix").select("id", "by_text", fused.alias("fused"))
     names = F.array(*[F.lit(x) for x in model.languages])
 
     def best(shares: str) -> Column:
@@ -180,13 +184,16 @@ def known_language(
 ) -> DataFrame:
     """The documents in a language of the model, with all their columns.
 
-    Those that are identified as UNKNOWN go, and so do empty and null texts.
+    Those that are identified as UNKNOWN go, and so do empty and null texts. A
+    model that knows no language can't tell, so every text stays.
     """
     names = docs.columns
     rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
     text, *told = (F.col(f"c{names.index(n)}") for n in (text_col, declared_col, host_col))
     key = F.struct(F.col(f"c{names.index(id_col)}").alias("id"), F.xxhash64(text, *told).alias("row"))
     worded = rows.filter(F.length(F.trim(text)) > 0)
+    if model.languages == [UNKNOWN]:
+        return worded.toDF(*names)
     found = identify(worded.select(key.alias("id"), text.alias("text"), told[0].alias("declared"), told[1].alias("host")), model)
     gone = saved(found.filter(F.col("language") == UNKNOWN).select(F.col("id").alias("gone")).distinct(), "language-gone")
     return worded.join(gone, key.eqNullSafe(F.col("gone")), "left_anti").toDF(*names)

@@ -37,6 +37,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 KEYS = 16
 TILE_MEMBERS = 1024
+#: Content of the members of one part of a tile; a single larger member is a part by itself.
+PART_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -126,10 +129,11 @@ def tile_links(rows: DataFrame, key: list[str], find: Callable, label: str) -> D
     """Links `a, b` within groups of equal `key` columns among rows of `node, size, content`.
 
     `find(sizes, contents)` gives the links within one tile. A group of more
-    than TILE_MEMBERS rows is cut into parts by a hash of the node, and each
-    two parts form a tile.
+    than TILE_MEMBERS rows, or of more than PART_BYTES, is cut into parts by a
+    hash of the node, and each two parts form a tile.
     """
-    counts = rows.groupBy(*key).count().filter("count > 1").withColumn("parts", F.ceil(F.col("count") / TILE_MEMBERS).cast("int"))
+    parts = F.ceil(F.greatest(F.col("count") / TILE_MEMBERS, F.col("bytes") / PART_BYTES)).cast("int")
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("count"), F.sum(F.octet_length("content")).alias("bytes")).filter("count > 1").withColumn("parts", parts).drop("bytes")
     own = F.pmod(F.xxhash64("node", "size"), F.col("parts")).cast("int")
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("own"))))
     placed = rows.join(counts, key).withColumn("own", own).withColumn("other", other)
@@ -141,7 +145,7 @@ def tile_links(rows: DataFrame, key: list[str], find: Callable, label: str) -> D
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`id, size, digest, keys, content` of each text: its set's size, identity, smallest hashes and signature."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             sets = shingle_sets(part.column("text"), SHINGLE_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -157,7 +161,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             sets = shingle_sets(part.column("text"), SHINGLE_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [part.column("node"), part.column("block"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.jobs.tables import load
-from sluice.llm.tables import pick
+from sluice.llm.tables import pick, saved
 from sluice.llm.words import slices
 
 #: Kinds of patterns with the group that must have a least length, in the order in which spans that begin together are listed.
@@ -57,7 +57,7 @@ def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = D
     counts = words.groupBy("word").count().filter("count > 1")
     saving = F.col("count") * (F.length("word") - 3)
     # Each word takes 5 bytes at least with its space, which bounds what reaches the driver.
-    best = [row.word for row in counts.orderBy(saving.desc(), "word").limit(size // 5).collect()]
+    best = [row.word for row in saved(counts.orderBy(saving.desc(), "word").limit(size // 5), "identifiers").orderBy(saving.desc(), "word").collect()]
     return " ".join(reversed(best)).encode()[-size:]
 
 

@@ -33,12 +33,15 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 BPE, UNIGRAM = "bpe", "unigram"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words that a worker remembers before it starts afresh.
-KEPT_WORDS = 250_000
+#: Encoded words that a worker remembers before it forgets those that it has not met again for as long.
+KEPT_WORDS = 100_000
 #: Remembered answers on whether two pieces can stand side by side.
 KEPT_PAIRS = 250_000
 #: Added to the lowest score for a character that the vocabulary lacks, as SentencePiece does.
 UNKNOWN_PENALTY = 10.0
+#: Pieces and characters are numbered below this; in front of a word's first piece stands START.
+NUMBERS = 1 << 32
+START = -1
 
 
 class WordEncoder:
@@ -49,43 +52,60 @@ class WordEncoder:
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], kind: str = BPE, byte_ids: Sequence[int] = (), unknown: int = 0):
-        self.pieces = {piece: (np.int32(i).tobytes(), score) for piece, (i, score) in pieces.items()}
+        self.names = list(pieces)
+        # Each piece with its number here, its packed id and its score.
+        self.pieces = {piece: (n, np.int32(i).tobytes(), score) for n, (piece, (i, score)) in enumerate(pieces.items())}
         self.kind, self.byte_ids, self.unknown = kind, byte_ids, unknown
-        # Lengths of the longer pieces by their last three characters, longest first.
-        lengths: dict[str, set[int]] = {}
+        # Lengths of the pieces of four characters and more by their last four, longest first.
+        longer: dict[str, set[int]] = {}
         for piece in pieces:
-            lengths.setdefault(piece[-3:], set()).add(len(piece))
-        self.lengths = {tail: (*sorted((n for n in found if n > 2), reverse=True), 2, 1) for tail, found in lengths.items()}
+            if len(piece) > 3:
+                longer.setdefault(piece[-4:], set()).add(len(piece))
+        self.longer = {tail: tuple(sorted(found, reverse=True)) for tail, found in longer.items()}
+        self.lengths: dict[str, tuple[int, ...]] = {}
         self.lowest = min((s for _, s in pieces.values()), default=0.0) - UNKNOWN_PENALTY
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours again and again."""
         parts = list(text)
         while len(parts) > 1:
-            scored = [(-self.pieces[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
+            scored = [(-self.pieces[a + b][2], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
             if not scored:
                 break
             at = min(scored)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _fit(self, left: str, right: str) -> bool:
+    def _name(self, number: int) -> str:
+        """The piece or, beyond them, the character of a number."""
+        return self.names[number] if number < len(self.names) else chr(number - len(self.names))
+
+    def _fit(self, left: int, right: int, pair: int) -> bool:
         """Whether merging leaves these two pieces side by side."""
         if len(self.fits) > KEPT_PAIRS:
             self.fits.clear()
-        found = self.fits[left, right] = left + right not in self.pieces and self.merged(left + right) == [left, right]
+        a, b = self._name(left), self._name(right)
+        found = self.fits[pair] = a + b not in self.pieces and self.merged(a + b) == [a, b]
         return found
 
-    def _other(self, char: str) -> tuple[bytes, float]:
-        """Ids and score of a character that the vocabulary lacks."""
+    def _other(self, char: str) -> tuple[int, bytes, float]:
+        """Number, ids and score of a character that the vocabulary lacks."""
         ids = [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [self.unknown]
-        return np.array(ids, np.int32).tobytes(), self.lowest
+        return len(self.names) + ord(char), np.array(ids, np.int32).tobytes(), self.lowest
+
+    def _ends(self, tail: str) -> tuple[int, ...]:
+        """Lengths that a piece may have which ends in `tail`, the last four characters or all there are; longest first."""
+        if len(self.lengths) > KEPT_PAIRS:
+            self.lengths.clear()
+        found = self.lengths[tail] = (*self.longer.get(tail, ()), *(n for n in (3, 2) if tail[-n:] in self.pieces and len(tail) >= n), 1)
+        return found
 
-    def _best(self, word: str, end: int, table: list[tuple[str, float, bytes]]) -> tuple[str, float, bytes]:
-        """Of the best encoding of `word[:end]`: its last piece, its score and all its ids."""
-        best = ("", -float("inf"), b"")
-        for length in self.lengths.get(word[end - 3 if end > 3 else 0 : end], (2, 1)):
+    def _best(self, word: str, end: int, table: list[tuple[int, float, bytes]]) -> tuple[int, float, bytes]:
+        """Of the best encoding of `word[:end]`: its last piece's number, its score and all its ids."""
+        best = (START, -float("inf"), b"")
+        tail = word[end - 4 if end > 4 else 0 : end]
+        for length in self.lengths.get(tail) or self._ends(tail):
             if length > end:
                 continue
             piece = word[end - length : end]
@@ -94,18 +114,20 @@ class WordEncoder:
                 if length > 1:
                     continue
                 found = self._other(piece)
+            number, own, value = found
             left, score, ids = table[end - length]
             if self.kind == BPE:
-                fits = not left or self.fits.get((left, piece))
-                if fits or fits is None and self._fit(left, piece):
-                    return piece, 0.0, ids + found[0]
-            elif score + found[1] > best[1]:
-                best = (piece, score + found[1], ids + found[0])
+                pair = left * NUMBERS + number
+                fits = left == START or self.fits.get(pair)
+                if fits or fits is None and self._fit(left, number, pair):
+                    return number, 0.0, ids + own
+            elif score + value > best[1]:
+                best = (number, score + value, ids + own)
         return best
 
     def encode(self, words: Sequence[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its piece ids, in sorted order."""
-        before, table = "", [("", 0.0, b"")]
+        before, table = "", [(START, 0.0, b"")]
         for word in sorted(words):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
@@ -130,17 +152,20 @@ class Tokenizer:
         pieces = {name(i): (i, self.model.get_score(i)) for i in size if not special(i)}
         self.encoder = WordEncoder(pieces, kind, [at_byte[b] for b in range(256)] if at_byte else (), self.model.unk_id())
         self.raw = [bytes([int(name(i)[1:-1], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else name(i).replace(MARK, " ").encode() for i in size]
+        # Words met since the last change of generations, and those of the generation before.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [WORD.findall(self.model.normalize(t)) for t in texts]
-        new = {w for words in split for w in words} - self.known.keys()
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = {w for words in split for w in words}
-        self.known.update(self.encoder.encode(new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        words = {w for words in split for w in words}
+        coded = {w: ids for w in words if (ids := self.known.get(w) or self.older.get(w))}
+        coded.update(self.encoder.encode(words - coded.keys()))
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.older = {}, self.known
+        self.known.update(coded)
+        return [np.frombuffer(b"".join(map(coded.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the mark that encoding puts in front."""
