@@ -70,7 +70,7 @@ class SchemaCache:
     @staticmethod
     def _key(source: SourceSpec) -> tuple:
         per_file = source.scope == SCOPE_FILE and source.fmt != CSV
-        return (source.path, source.fmt, SCOPE_FILE if per_file else SCOPE_SOURCE)
+        return (source.path, source.fmt, SCOPE_FILE if per_file else SCOPE_SOURCE, source.strict)
 
     def frames(self, source: SourceSpec) -> list[DataFrame] | None:
         """The source's frames as a run reads them; None if its path is missing.
@@ -88,11 +88,11 @@ class SchemaCache:
                 files = list_data_files(self.spark, path)
                 if files:
                     schemas, self._merged[key] = infer_types(self.spark, files)
-                    self._frames[key] = read_typed_groups(self.spark, files, schemas, source.fmt)
+                    self._frames[key] = read_typed_groups(self.spark, files, schemas, source.fmt, strict=source.strict)
                 else:
                     self._frames[key] = []
             else:
-                self._frames[key] = read_source(self.spark, path, source.fmt)
+                self._frames[key] = read_source(self.spark, path, source.fmt, strict=source.strict)
         return self._frames[key]
 
     def __call__(self, source: SourceSpec) -> T.StructType | None:

@@ -43,6 +43,7 @@ class SourceSpec:
     path: str
     fmt: str = JSON
     scope: str = SCOPE_SOURCE
+    strict: bool = False
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,10 @@ def structure(doc) -> tuple[Plan | None, list[str]]:
                 defects.append(f"source {src['name']!r} has unknown format {fmt!r}")
             if scope not in SCOPES:
                 defects.append(f"source {src['name']!r} has unknown schemaScope {scope!r}")
-            sources.append(SourceSpec(src["name"], src["path"], fmt, scope))
+            strict = src.get("strictLines", False)
+            if not isinstance(strict, bool):
+                defects.append(f"source {src['name']!r} option strictLines must be true or false")
+            sources.append(SourceSpec(src["name"], src["path"], fmt, scope, strict is True))
         for ti, step in enumerate(flow.get("transformations") or []):
             raw_steps.append((fi, ti, step))
         for ki, sink in enumerate(flow.get("sinks") or []):

@@ -4,7 +4,10 @@ A source path is a file or a folder of files. Every row remembers the file it
 came from as `source_file`, the file's stem, which later decides its output
 folder. JSON lines are read in Spark's permissive mode: blank lines give no
 row, a one-line array gives one row per element, and any other line that is
-not one JSON object gives one row whose text is kept in `_corrupt_record`.
+not one JSON object gives one row whose text is kept in `_corrupt_record`. Spark's
+reader stops after the first object of a line, so `{"a":1} {"a":2}` gives that
+object. With `strict` such a line is corrupt too: its text is parsed by
+expressions (see `lines.py`), which takes about three times as long.
 
 Types are inferred once per source over all of its files (one distributed
 pass), or declared up front to skip that pass. `scope='FILE'` types each file
@@ -89,16 +92,31 @@ def read_files(
     fmt: str = JSON,
     schema: T.StructType | None = None,
     keep_file_name: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read explicit files in one scan, with lineage columns."""
     if not files:
         raise ValueError("no files to read")
+    if strict and fmt == JSON:
+        return _read_strictly(spark, files, schema, keep_file_name)
     paths = [glob_escape(f) for f in files]
     reader = _reader(spark, fmt, schema)
     df = reader.json(paths) if fmt == JSON else reader.csv(paths)
     return with_lineage(df, keep_file_name)
 
 
+def _read_strictly(spark: SparkSession, files: Sequence[str], schema: T.StructType | None, keep_file_name: bool) -> DataFrame:
+    """JSON Lines files parsed line by line, with lineage columns."""
+    # Imported here: both modules build on this one.
+    from sluice.sources.lines import parse_json_lines, scan_lines
+    from sluice.sources.shapes import infer_types
+
+    schema = schema or infer_types(spark, files)[1]
+    lineage = [SOURCE_FILE, FILE_NAME] if keep_file_name else [SOURCE_FILE]
+    records = parse_json_lines(scan_lines(spark, list(files)), schema, keep=lineage)
+    return records.select(*[F.col(f"`{name}`") for name in schema.names], *lineage)
+
+
 def infer_schema(spark: SparkSession, files: Sequence[str], fmt: str = JSON) -> T.StructType:
     """The schema Spark infers over `files` together (one distributed pass)."""
     paths = [glob_escape(f) for f in files]
@@ -115,6 +133,7 @@ def read_source(
     schema: T.StructType | None = None,
     scope: str = SCOPE_SOURCE,
     keep_file_name: bool = False,
+    strict: bool = False,
 ) -> list[DataFrame]:
     """Read a source path into frames, one per distinct schema.
 
@@ -128,11 +147,11 @@ def read_source(
     if not files:
         return []
     if schema is not None or scope == SCOPE_SOURCE:
-        return [read_files(spark, files, fmt, schema, keep_file_name)]
+        return [read_files(spark, files, fmt, schema, keep_file_name, strict)]
     # Imported here: shapes builds on this module's readers.
     from sluice.sources.shapes import file_schemas
 
-    return read_typed_groups(spark, files, file_schemas(spark, files, fmt), fmt, keep_file_name)
+    return read_typed_groups(spark, files, file_schemas(spark, files, fmt), fmt, keep_file_name, strict)
 
 
 def schema_groups(files: Sequence[str], schemas: dict[str, T.StructType]) -> list[tuple[T.StructType, list[str]]]:
@@ -153,6 +172,7 @@ def read_typed_groups(
     schemas: dict[str, T.StructType],
     fmt: str = JSON,
     keep_file_name: bool = False,
+    strict: bool = False,
 ) -> list[DataFrame]:
     """One frame per distinct schema, each reading the files typed with it.
 
@@ -164,8 +184,8 @@ def read_typed_groups(
     groups = schema_groups(files, schemas)
     typed = [(s, fs) for s, fs in groups if len(s.fields) > 0]
     if not typed:
-        return [read_files(spark, files, fmt, None, keep_file_name)]
+        return [read_files(spark, files, fmt, None, keep_file_name, strict)]
     typed[0] = (typed[0][0], typed[0][1] + [f for s, fs in groups if not s.fields for f in fs])
     # Building a scan (path checks, listing, analysis) is driver work; the
     # scans of the schema groups are built concurrently.
-    return map_frames(lambda g: read_files(spark, g[1], fmt, g[0], keep_file_name), typed)
+    return map_frames(lambda g: read_files(spark, g[1], fmt, g[0], keep_file_name, strict), typed)

@@ -1,228 +1,92 @@
-"""Per-file and merged JSON schemas from one pass over the lines.
-
-Spark infers a JSON schema from the set of value kinds it sees under each key;
-row order and counts do not matter. One distributed pass therefore collects,
-per file, the distinct (key, kind) pairs of its records, where the kind is the
-variant schema of the value (nested objects and arrays spelled out), or EMPTY
-for "" (which inference reads as null). The driver receives these small sets
-(a few entries per key and file, whatever the file size) and folds them with
-the merge rules of Spark's JSON inference, giving every file's own schema and
-the merged schema of all files at once.
-
-Inference reads a nested "" as null, like a top-level one, so nested empty
-strings are written as null before the kind is taken. A few values still do
-not determine their inferred type from the variant schema: array elements of
-mixed kinds (reported only as VARIANT) and zero-scale decimals of 19 or more
-digits (a large integer or a float such as 1e19 written with ".0"). A file
-holding one is inferred by Spark itself, alone, so the result is exact either
-way.
+"""Per-file and merged schemas of JSON Lines files, from one pass over their lines.
+
+Every line is parsed as a variant, and Spark's own `schema_of_variant_agg`
+merges the schemas of each file's records, and of all files together. Before
+that, two details are brought in line with how Spark types JSON files: an
+empty string says nothing about a type, and a number written with a fraction
+is a double. The driver receives one row per file.
+
+Keys are told apart by case, so `office` and `Office` are two columns.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.files import CORRUPT, FILE_NAME, infer_schema
+from sluice.sources.files import CORRUPT, FILE_NAME
 from sluice.sources.lines import is_blank, scan_lines
 
-EMPTY = "EMPTY"
-_CORRUPT_TOKEN = "\tCORRUPT"
-# An empty string value inside compact JSON text: two quotes after '[', ':' or
-# ',' and before ',', ']' or '}' (an empty key is followed by ':').
-NESTED_EMPTY = r'(?<=[\[:,])""(?=[,\]}])'
-
-
-class UnclearKind(ValueError):
-    """A variant schema that does not fix the JSON-inferred type."""
-
-
-def line_tokens(lines: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """(key column, token) rows: the distinct key\\tkind tokens of each line's records."""
-    v = F.try_parse_json(F.col(text))
-    kind = F.schema_of_variant(v)
-    elements = F.try_variant_get(v, "$", "array<variant>")
-    all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    records = F.when(kind.startswith("OBJECT"), F.array(v)).when(kind.startswith("ARRAY") & all_objects, elements)
-    parsed = lines.filter(~is_blank(F.col(text))).select(F.col(key), records.alias("records"))
-    corrupt = parsed.filter(F.col("records").isNull()).select(key, F.lit(_CORRUPT_TOKEN).alias("token"))
-    entries = parsed.select(key, F.explode("records").alias("r")).select(
-        key, F.explode(F.try_variant_get("r", "$", "map<string,variant>")).alias("name", "value")
-    )
-    value_kind = F.schema_of_variant("value")
-    empty = (value_kind == "STRING") & (F.try_variant_get("value", "$", "string") == "")
-    # Inference reads a nested "" as null too: the value's kind is taken with
-    # its nested empty strings (not empty keys) written as null.
-    compact = F.to_json("value")
-    nested_empty = (value_kind != "STRING") & compact.rlike(NESTED_EMPTY)
-    # Text that would not parse again is reported as unclear (VARIANT), so
-    # its file falls back to Spark's own inference.
-    reparsed = F.try_parse_json(F.regexp_replace(compact, NESTED_EMPTY, "null"))
-    nulled = F.when(reparsed.isNull(), F.lit("VARIANT")).otherwise(F.schema_of_variant(reparsed))
-    kind_text = F.when(empty, F.lit(EMPTY)).when(nested_empty, nulled).otherwise(value_kind)
-    return corrupt.unionByName(entries.select(key, F.concat_ws("\t", "name", kind_text).alias("token")))
-
-
-# --- variant schema text -> inferred Spark type ------------------------------
-
-_ATOM = re.compile(r"[A-Z]+(\(\d+,\d+\))?")
-
-
-def _parse(s: str, i: int) -> tuple[T.DataType, int]:
-    if s.startswith("OBJECT<", i):
-        i += len("OBJECT<")
-        fields = []
-        while s[i] != ">":
-            if s[i] == "`":
-                j, name = i + 1, []
-                while True:
-                    if s[j] == "`" and s.startswith("``", j):
-                        name.append("`")
-                        j += 2
-                    elif s[j] == "`":
-                        j += 1
-                        break
-                    else:
-                        name.append(s[j])
-                        j += 1
-                name, i = "".join(name), j
-            else:
-                j = s.index(":", i)
-                name, i = s[i:j], j
-            if not s.startswith(": ", i):
-                raise UnclearKind(s)
-            dt, i = _parse(s, i + 2)
-            fields.append(T.StructField(name, dt))
-            if s.startswith(", ", i):
-                i += 2
-        return T.StructType(sorted(fields, key=lambda f: f.name)), i + 1
-    if s.startswith("ARRAY<", i):
-        dt, i = _parse(s, i + len("ARRAY<"))
-        if s[i] != ">":
-            raise UnclearKind(s)
-        return T.ArrayType(dt), i + 1
-    m = _ATOM.match(s, i)
-    if not m:
-        raise UnclearKind(s)
-    word = m.group(0)
-    if word == "BIGINT":
-        dt = T.LongType()
-    elif word == "DOUBLE":
-        dt = T.DoubleType()
-    elif word in ("STRING",):
-        dt = T.StringType()
-    elif word == "BOOLEAN":
-        dt = T.BooleanType()
-    elif word == "VOID":
-        dt = T.NullType()
-    elif word.startswith("DECIMAL("):
-        p, sc = map(int, word[len("DECIMAL(") : -1].split(","))
-        if sc > 0 or p < 19:
-            dt = T.DoubleType()  # a number written with a fraction
-        else:
-            raise UnclearKind(s)
-    else:
-        raise UnclearKind(s)
-    return dt, m.end()
-
-
-def kind_type(kind: str) -> T.DataType:
-    """The type JSON inference gives a value of this variant schema."""
-    if kind == EMPTY:
-        return T.NullType()
-    if "VARIANT" in kind:
-        raise UnclearKind(kind)
-    dt, end = _parse(kind, 0)
-    if end != len(kind):
-        raise UnclearKind(kind)
-    return dt
-
-
-def merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
-    """The common type of two inferred types, as JSON inference merges them."""
-    if a == b:
-        return a
-    if isinstance(a, T.NullType):
-        return b
-    if isinstance(b, T.NullType):
-        return a
-    numeric = (T.LongType, T.DoubleType)
-    if isinstance(a, numeric) and isinstance(b, numeric):
-        return T.DoubleType()
-    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
-        fields = {f.name: f.dataType for f in a.fields}
-        for f in b.fields:
-            fields[f.name] = merge_types(fields[f.name], f.dataType) if f.name in fields else f.dataType
-        return T.StructType([T.StructField(n, fields[n]) for n in sorted(fields)])
-    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
-        return T.ArrayType(merge_types(a.elementType, b.elementType))
-    return T.StringType()
-
-
-def canonical(dt: T.DataType) -> T.DataType | None:
-    """Final form: null becomes text; structs without fields disappear."""
-    if isinstance(dt, T.NullType):
-        return T.StringType()
-    if isinstance(dt, T.ArrayType):
-        element = canonical(dt.elementType)
-        return None if element is None else T.ArrayType(element)
-    if isinstance(dt, T.StructType):
-        fields = [T.StructField(f.name, c) for f in dt.fields if f.name and (c := canonical(f.dataType)) is not None]
+# A value stands behind '[', ':' or ',' and before ',', ']' or '}'.
+EMPTY_TEXT = r'([\[:,]\s*)""(?=\s*[,\]}])'
+FRACTION = r"([\[:,]\s*-?[0-9]+\.[0-9]+)(?=\s*[,\]}])"
+# Values of no or of several kinds are text in a DataFrame.
+NO_SINGLE_TYPE = re.compile(r"(?<=: )(?:VOID|VARIANT)(?=[,>])|(?<=ARRAY<)(?:VOID|VARIANT)(?=>)")
+
+
+def line_variants(line: Column) -> Column:
+    """The records of a line as variants; null when it is neither one object nor one array of objects."""
+    typed = F.regexp_replace(F.regexp_replace(line, EMPTY_TEXT, "$1null"), FRACTION, "$1e0")
+    # Inside brackets, anything behind the line's first value is an error or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), typed, F.lit("]"))), "$", "array<variant>")
+
+    def is_object(value: Column) -> Column:
+        return F.schema_of_variant(value).startswith("OBJECT<")
+
+    def records(found: Column) -> Column:
+        elements = F.try_variant_get(found[0], "$", "array<variant>")
+        return F.when(F.size(found) != 1, None).when(is_object(found[0]), found).when(F.forall(elements, is_object), elements)
+
+    # The lambda names the parsed line, so that it is parsed once.
+    return F.transform(F.array(values), records)[0]
+
+
+def _with_fields(kind: T.DataType) -> T.DataType | None:
+    """The type without structs that have no fields; None where nothing is left."""
+    if isinstance(kind, T.ArrayType):
+        element = _with_fields(kind.elementType)
+        return element and T.ArrayType(element)
+    if isinstance(kind, T.StructType):
+        fields = [T.StructField(f.name, found) for f in kind.fields if f.name and (found := _with_fields(f.dataType))]
         return T.StructType(fields) if fields else None
-    return dt
-
-
-def tokens_type(tokens: Sequence[str]) -> T.StructType:
-    """The merged record type of a file from its tokens (before canonical form)."""
-    fields: dict[str, T.DataType] = {}
-    for token in tokens:
-        if token == _CORRUPT_TOKEN:
-            fields[CORRUPT] = merge_types(fields.get(CORRUPT, T.NullType()), T.StringType())
-            continue
-        name, kind = token.split("\t", 1)
-        dt = kind_type(kind)
-        fields[name] = merge_types(fields[name], dt) if name in fields else dt
-    return T.StructType([T.StructField(n, fields[n]) for n in sorted(fields)])
-
-
-def root_schema(dt: T.StructType) -> T.StructType:
-    return canonical(dt) or T.StructType()
-
-
-def infer_types(spark: SparkSession, files: Sequence[str], parallelism: int = 8) -> tuple[dict[str, T.StructType], T.StructType]:
-    """(schema of each file alone, schema of all files merged) for JSON Lines files of one folder."""
-    lines = scan_lines(spark, files).select(FILE_NAME, "text")
-    per_file = line_tokens(lines, FILE_NAME).groupBy(FILE_NAME).agg(F.collect_set("token").alias("tokens"))
-    # Metadata-sized: a few tokens per key and file, collected to merge types.
-    tokens = {r[FILE_NAME]: r.tokens for r in per_file.collect()}
-    raw: dict[str, T.StructType] = {}
-    unclear: list[str] = []
-    for f in files:
-        try:
-            raw[f] = tokens_type(tokens.get(f.rsplit("/", 1)[-1], []))
-        except UnclearKind:
-            unclear.append(f)
-    schemas = {f: root_schema(t) for f, t in raw.items()}
-    if unclear:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(unclear)))) as pool:
-            for f, s in zip(unclear, pool.map(lambda f: infer_schema(spark, [f]), unclear)):
-                schemas[f] = s
-        merged = infer_schema(spark, list(files))
-    else:
-        total = T.StructType()
-        for t in raw.values():
-            total = merge_types(total, t)
-        merged = root_schema(total)
-    return schemas, merged
-
-
-def file_schemas(spark: SparkSession, files: Sequence[str], fmt: str = "JSON", parallelism: int = 8) -> dict[str, T.StructType]:
-    """Each JSON file's own inferred schema, from one pass over all files."""
+    return kind
+
+
+def record_type(variant_schema: str | None, corrupt: bool) -> T.StructType:
+    """The columns of records with this merged variant schema, sorted by name."""
+    found = None
+    if variant_schema and variant_schema.startswith("OBJECT<"):
+        found = _with_fields(T.DataType.fromDDL(NO_SINGLE_TYPE.sub("STRING", variant_schema).replace("OBJECT<", "STRUCT<")))
+    fields = {f.name: f for f in (found.fields if found else [])}
+    if corrupt:
+        fields[CORRUPT] = T.StructField(CORRUPT, T.StringType())
+    return T.StructType([fields[name] for name in sorted(fields)])
+
+
+def schema_table(lines: DataFrame) -> DataFrame:
+    """`file_name, variant_schema, corrupt` of each file's lines, and of all lines in the row without a file name."""
+    records = line_variants(F.col("text"))
+    parsed = lines.filter(~is_blank(F.col("text"))).select(FILE_NAME, records.alias("records"))
+    each = parsed.select(FILE_NAME, F.col("records").isNull().alias("corrupt"), F.explode_outer("records").alias("record"))
+    return each.rollup(FILE_NAME).agg(F.schema_of_variant_agg("record").alias("variant_schema"), F.bool_or("corrupt").alias("corrupt"))
+
+
+def infer_types(spark: SparkSession, files: Sequence[str]) -> tuple[dict[str, T.StructType], T.StructType]:
+    """(schema of each file alone, schema of all files merged) for JSON Lines files of one folder.
+
+    A file without records has no columns.
+    """
+    found = {r[FILE_NAME]: record_type(r.variant_schema, r.corrupt) for r in schema_table(scan_lines(spark, list(files))).collect()}
+    none = T.StructType()
+    return {f: found.get(f.rsplit("/", 1)[-1], none) for f in files}, found.get(None, none)
+
+
+def file_schemas(spark: SparkSession, files: Sequence[str], fmt: str = "JSON") -> dict[str, T.StructType]:
+    """Each JSON file's own schema, from one pass over all files."""
     if fmt != "JSON":
         raise ValueError("per-file schemas are inferred for JSON sources")
-    return infer_types(spark, files, parallelism)[0]
+    return infer_types(spark, files)[0]

@@ -166,3 +166,21 @@ def test_numbers_keep_their_form_in_both_readers(spark, tmp_dir):
     from_lines = [r.age for r in parse_json_lines(spark.createDataFrame([(x,) for x in lines], "text string"), schema).collect()]
     assert from_files == ["1e3", "12.50", "12.5", "-0.0", "42", "1E-7", "2"]
     assert sorted(from_lines) == sorted(from_files)
+
+
+def test_strict_reads_keep_all_of_a_line(spark, tmp_dir):
+    # Deliberately malformed lines, made up for this test.
+    lines = ['{"age":1} {"age":2}', '{"age":3,"b":[1.50]}', "", '{"age":4}xyz']
+    write(tmp_dir, "a.json", lines)
+    (df,) = read_source(spark, tmp_dir, strict=True)
+    assert df.columns == ["_corrupt_record", "age", "b", "source_file"]
+    assert sorted(map(tuple, df.select("age", "_corrupt_record").collect()), key=repr) == sorted([(None, lines[0]), (3, None), (None, lines[3])], key=repr)
+    (df,) = read_source(spark, tmp_dir, schema=declared_text_schema(["age"]), strict=True, keep_file_name=True)
+    assert df.columns == ["age", "_corrupt_record", "source_file", "file_name"] and df.count() == 3
+
+
+def test_keys_that_differ_by_case_are_two_columns(spark, tmp_dir):
+    from sluice.sources.shapes import infer_types
+
+    write(tmp_dir, "a.json", ['{"office": "x", "Office": 1}', '{"OFFICE": true}'])
+    assert infer_types(spark, [f"file:{tmp_dir}/a.json"])[1].simpleString() == "struct<OFFICE:boolean,Office:bigint,office:string>"
