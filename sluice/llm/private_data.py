@@ -2,8 +2,10 @@
 
 Mail addresses, phone numbers, IP addresses, payment card numbers and names
 after a title are found in whole texts. Each gets a keyed replacement that
-keeps its format, its script and the gender that its title tells, the same
-one everywhere, so mentions of one person or account still belong together.
+keeps its format, its script and its gender, the same one everywhere, so
+mentions of one person or account still belong together. A name's gender is
+the one that titles tell most often over the whole corpus, and a phone number
+is the same with and without its country code.
 All replacements of the corpus are checked against each other and against the
 originals. Where two would coincide, one of them moves on to its next choice,
 until all are distinct.
@@ -133,8 +135,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == ADDRESS:
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
     if kind == PHONE:
-        kept = len(value) - 10 if len(value) > 10 else 0
-        return value[:kept] + "".join(digit() for _ in value[kept:])
+        return "".join(digit() for _ in value)
     if kind == CARD:
         start = value[0] + "".join(digit() for _ in value[1:-1])
         return next(start + c for c in "0123456789" if _valid_card(start + c))
@@ -146,13 +147,27 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 
 def _dressed(new: str, old: str, kind: str) -> str:
-    """A surrogate with the separators and capitals of the mention that it replaces."""
+    """A surrogate with the separators, capitals and country code of the mention that it replaces."""
     if kind in (PHONE, CARD):
-        digits = iter(new)
+        own = re.sub(r"\D", "", old)
+        digits = iter(own[: len(own) - len(new)] + new)
         return "".join(next(digits) if c.isdigit() else c for c in old)
     return new if kind in (MAIL, ADDRESS) else new[:1].upper() + new[1:]
 
 
+def _known_as(kind: str, value: str) -> str:
+    """What all notations of an entity share."""
+    return value[-10:] if kind == PHONE else value
+
+
+def _settled(mentioned: DataFrame) -> DataFrame:
+    """`kind, value, settled`: each entity's kind, which for a name is the gender that most mentions tell, if any does."""
+    name = F.col("kind").isin(FEMALE, MALE, PERSON)
+    counts = mentioned.groupBy("kind", "value").count()
+    names = counts.filter(name).groupBy("value").agg(F.max_by("kind", F.struct(F.col("kind") != PERSON, "count", "kind")).alias("settled"))
+    return counts.filter(name).join(names, "value").select("kind", "value", "settled").unionByName(counts.filter(~name).select("kind", "value", F.col("kind").alias("settled")))
+
+
 def _distinct(entities: DataFrame, key: bytes) -> DataFrame:
     """`kind, value, attempt` with attempts raised until no two surrogates of a kind are alike or equal an original."""
 
@@ -186,16 +201,18 @@ def replace_private_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", te
         for batch in batches:
             for part in slices(batch, "text"):
                 texts, ids = part.column("text").to_pylist(), part.column("id").to_pylist()
-                found = sorted({(i is None, i or 0, kind, value) for i, t in zip(ids, texts) if t for _, _, kind, value in find_entities(t)})
+                found = sorted({(i is None, i or 0, kind, _known_as(kind, value)) for i, t in zip(ids, texts) if t for _, _, kind, value in find_entities(t)})
                 yield pa.record_batch(
                     [pa.array([None if none else i for none, i, _, _ in found], pa.int64()), pa.array([e[2] for e in found], pa.string()), pa.array([e[3] for e in found], pa.string())],
                     ["id", "kind", "value"],
                 )
 
     mentioned = saved(rows.mapInArrow(mentions, "id long, kind string, value string"), "private-mentions")
-    moved = saved(_distinct(mentioned.select("kind", "value").distinct(), key).filter("attempt > 0"), "private-moved")
-    # Few surrogates ever clash, so this table is small and most documents have no entry.
-    entry = F.struct("kind", "value", "attempt")
+    settled = saved(_settled(mentioned), "private-settled")
+    chosen = _distinct(settled.select(F.col("settled").alias("kind"), "value").distinct(), key).withColumnRenamed("kind", "settled")
+    # Few surrogates clash and few names are told with two genders, so this table is small and most documents have no entry.
+    moved = saved(settled.join(chosen, ["settled", "value"]).filter("attempt > 0 or kind <> settled"), "private-moved")
+    entry = F.struct("kind", "value", "settled", "attempt")
     changes = saved(mentioned.join(moved, ["kind", "value"]).groupBy(F.col("id").alias("of")).agg(F.collect_set(entry).alias("moved")), "private-changes")
 
     @F.pandas_udf("text string, n_replaced int")
@@ -205,10 +222,12 @@ def replace_private_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", te
             if text is None:
                 out.append((None, 0))
                 continue
-            attempts = {(m["kind"], m["value"]): m["attempt"] for m in (own if own is not None else ())}
+            changed = {(m["kind"], m["value"]): (m["settled"], m["attempt"]) for m in (own if own is not None else ())}
             parts, end, found = [], 0, find_entities(text)
             for start, stop, kind, value in found:
-                new = surrogate(key, kind, value, attempts.get((kind, value), 0))
+                value = _known_as(kind, value)
+                told, attempt = changed.get((kind, value), (kind, 0))
+                new = surrogate(key, told, value, attempt)
                 parts += [text[end:start], _dressed(new, text[start:stop], kind)]
                 end = stop
             out.append(("".join(parts) + text[end:], len(found)))

@@ -167,6 +167,12 @@ class Tokenizer:
         self.known.update(coded)
         return [np.frombuffer(b"".join(map(coded.__getitem__, words)), np.int32) for words in split]
 
+    def forget(self) -> None:
+        """Free what was remembered, since other jobs in this worker need the memory."""
+        for kept in (self.known, self.older, self.encoder.fits, self.encoder.lengths):
+            kept.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the mark that encoding puts in front."""
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
@@ -188,6 +194,7 @@ def _encoder(model: bytes, kind: str) -> Callable[[Iterator[pa.RecordBatch]], It
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.record_batch([part.column("id"), lists, pa.array(np.diff(ends), pa.int32()), pa.array(same)], ["id", "pieces", "n_pieces", "round_trip"])
+        own.forget()
 
     return encoded
 

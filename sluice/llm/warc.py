@@ -90,22 +90,30 @@ def write_archives(pages: DataFrame, path: str, segment_chars: int = SEGMENT_CHA
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`page_id, payload_bytes, payload_digest` of chunks that come in order, with one running digest."""
+    """`page_id, payload_bytes, payload_digest` of chunks that come in order, with one running digest.
+
+    Repeated rows of a page have the same chunks, which then come several
+    times in a row: each is read once, and the page is told as often as its
+    first chunk came.
+    """
     kind = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    size, digest, current, begun = 0, hashlib.sha1(), None, False
+    size, digest, current, last, copies = 0, hashlib.sha1(), None, 0, 0
     for batch in batches:
         done = []
-        for page, n, chunk in zip(*(batch.column(c) for c in ("page_id", "n", "chunk"))):
-            if n.as_py() == 1:
-                if begun:
-                    done.append((current, size, digest.hexdigest()))
-                size, digest, current, begun = 0, hashlib.sha1(), page.as_py(), True
-            data = chunk.as_buffer()
-            size += data.size if data else 0
-            digest.update(data or b"")
+        for page, told, n, chunk in zip(*(batch.column(c) for c in ("page_id", "told_digest", "n", "chunk"))):
+            record, n = (page.as_py(), told.as_py()), n.as_py()
+            if copies and record != current:
+                done += [(current[0], size, digest.hexdigest())] * copies
+                size, digest, last, copies = 0, hashlib.sha1(), 0, 0
+            current = record
+            copies += n == 1
+            if n != last:
+                data = chunk.as_buffer()
+                size += data.size if data else 0
+                digest.update(data or b"")
+            last = n
         yield pa.RecordBatch.from_pylist([dict(zip(kind.names, row)) for row in done], kind)
-    if begun:
-        yield pa.RecordBatch.from_pylist([dict(zip(kind.names, (current, size, digest.hexdigest())))], kind)
+    yield pa.RecordBatch.from_pylist([dict(zip(kind.names, (current[0], size, digest.hexdigest())))] * copies if copies else [], kind)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,11 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts hold about `limit` bytes; a longer text comes alone."""
+    """Runs of rows whose texts hold about `limit` bytes; a longer text comes alone.
+
+    Memory of earlier batches goes back to the system first.
+    """
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:

@@ -74,6 +74,16 @@ def test_rare_vector_links_are_found(spark, monkeypatch):
     assert sum(got.values()) >= 0.95 * want.sum()
 
 
+def test_repeated_long_pages_come_back_twice(spark, tmp_dir):
+    html = "<p>é</p>" * 40
+    pages = spark.createDataFrame([(1, "u", html, 0), (1, "u", html, 0), (2, "u", "short", 0), (2, "u", "short", 0), (3, None, None, 0), (4, "v", html[:-4] + "</q>", 0)], "page_id long, url string, html string, HTML int")
+    warc.write_archives(pages, f"{tmp_dir}/archives", segment_chars=100)
+    rows = sorted((r.page_id, r.payload_bytes, r.payload_digest) for r in warc.read_archives(spark, f"{tmp_dir}/archives").collect())
+    assert len(rows) == 6
+    told = {(i, len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest()) for i, h in ((1, html), (2, "short"), (3, None), (4, html[:-4] + "</q>"))}
+    assert set(rows) == told
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -112,6 +122,19 @@ def test_personal_data_is_replaced_consistently(spark):
     assert rows[3].text is None and rows[4].text == "version 1.2.3, order 9807915762804491" and rows[5].text == ""
 
 
+def test_one_person_and_one_number_keep_one_surrogate(spark):
+    # Invented people and numbers.
+    texts = ["Mrs Anna Smith, 555-123-4567", "Dr Anna Smith, +1 555-123-4567", "Ms Anna Jones, 555-123-9999", "Mr Anna Smith", "Mrs Anna Smith", None, "Dr Lee Wong", "Dr Lee Wong"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, TEXT string")
+    new = {r.doc_id: r.text for r in private_data.replace_private_data(docs, b"key").collect()}
+    first, last = new[0].split(",")[0].split(" ")[1:]
+    assert [new[i].split(",")[0].split(" ")[1:] for i in (1, 3, 4)] == [[first, last]] * 3
+    assert new[2].split(" ")[1] == first and new[2].split(",")[0].split(" ")[2] != last
+    assert new[1].split(", ")[1] == "+1 " + new[0].split(", ")[1] != new[2].split(", ")[1]
+    assert new[6] == new[7] != texts[6] and new[5] is None
+    assert private_data.replace_private_data(docs.limit(0), b"key").count() == 0
+
+
 @pytest.mark.parametrize(
     "text, kind, value",
     [
