@@ -15,7 +15,7 @@ label is needed where the evidence is fused.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,13 +110,18 @@ def text_evidence(text: Column, model: TextModel) -> Column:
     return score(text)
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _posterior(*evidence: Column) -> Column:
     """Probabilities from arrays of log-likelihoods."""
     total = evidence[0]
     for more in evidence[1:]:
         total = F.zip_with(total, more, lambda a, b: a + b)
-    odds = F.transform(total, lambda x: F.exp(x - F.array_max(total)))
-    return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda s, y: s + y))
+    odds = _named(total, lambda t: F.transform(t, lambda x: F.exp(x - F.array_max(t))))
+    return _named(odds, lambda o: F.transform(o, lambda x: x / F.aggregate(o, F.lit(0.0), lambda s, y: s + y)))
 
 
 def _sums(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -131,8 +136,11 @@ def _others(sums: str) -> Column:
 
 def _smoothed(own: Column, parent: Column) -> Column:
     """Shares of `own` counts, drawn towards the parent's shares."""
-    total = F.aggregate(own, F.lit(0.0), lambda s, x: s + x)
-    return F.zip_with(own, parent, lambda x, p: (x + PRIOR_ROWS * p) / (total + PRIOR_ROWS))
+    def shares(counts: Column) -> Column:
+        total = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
+        return F.zip_with(counts, parent, lambda x, p: (x + PRIOR_ROWS * p) / (total + PRIOR_ROWS))
+
+    return _named(own, shares)
 
 
 def _likelihood(own: Column, overall: Column) -> Column:
