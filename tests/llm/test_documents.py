@@ -132,19 +132,27 @@ def test_empty_tables(spark, docs):
 def test_scores_equal_brute_force(docs, monkeypatch, bucket):
     monkeypatch.setattr(lm_scoring, "BUCKET_BYTES", bucket)
     out = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
-    seen, pairs = Counter(), Counter()
+    seen, pairs, triples = Counter(), Counter(), Counter()
     for i, text, _ in ROWS:
         if not out(i):
             tokens = [*words(text), None]
             seen.update([("start",), *tokens])
             pairs.update(zip([("start",), *tokens], tokens))
+            triples.update(zip([("start",), *tokens], tokens, tokens[1:]))
     total, distinct = sum(seen.values()) - seen[("start",)], len(seen) - 1
-    prior = lm_scoring.PRIOR_WORDS
+
+    def read(before, token):
+        """Probability of a token after the words before it: from a pair seen twice or more, else from one word."""
+        (u, v), single = before, (seen[token] + 1) / (total + distinct + 1)
+        after_word = (pairs[v, token] + lm_scoring.PRIOR_WORDS * single) / (seen[v] + lm_scoring.PRIOR_WORDS)
+        if u is None or pairs[u, v] < 2:
+            return after_word
+        return (triples[u, v, token] + lm_scoring.PRIOR_PAIRS * after_word) / (pairs[u, v] + lm_scoring.PRIOR_PAIRS)
 
     def expected(text):
         tokens = [*words(text), None]
         single = [(seen[t] + 1) / (total + distinct + 1) for t in tokens]
-        walked = [(pairs[u, t] + prior * p) / (seen[u] + prior) for u, t, p in zip([("start",), *tokens], tokens, single)]
+        walked = [read(before, t) for before, t in zip(zip([None, ("start",), *tokens], [("start",), *tokens]), tokens)]
         return len(tokens), sum(seen[t] > 0 for t in tokens), total, sum(map(math.log10, single)), sum(map(math.log10, walked))
 
     texts = {row[0]: row[1] for row in ROWS}
