@@ -1,9 +1,8 @@
 """Exact duplicates of whole texts by progressive refinement.
 
-Texts are grouped by length, then by length and a hash of their first bytes,
-and only the texts of groups that still hold more than one are read in full
-and hashed with SHA-256. Each step moves a few numbers per document through
-a shuffle, never the text.
+Texts are grouped by length. Those that share theirs are grouped by length and
+a hash of their first characters, and only texts that share both are compared
+by the SHA-256 of the whole. Each step drops the texts that it tells apart.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from sluice.llm.tables import pick, saved
 
 PREFIX_CHARS = 256
 
-#: Candidate groups are broadcast up to this many (17 bytes each). Beyond it every text is hashed in full, which moves no text either.
-BROADCAST_GROUPS = 500_000
-
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digests: bool = False, marks: bool = False) -> DataFrame:
     """One row per document with the document that stays for its text.
@@ -31,38 +27,18 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     column `mark` holds a 64-bit hash of each text that was read in full.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = pick(docs, id_col, text_col).toDF("id", "text").select(
-        "id",
-        F.octet_length(text).alias("length"),
-        F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("head"),
-        text.alias("text"),
-    )
-    sketches = saved(rows.select("length", "head").groupBy("length", "head").count(), "copy-sketches")
-    lengths = sketches.groupBy("length").agg(F.sum("count").alias("of_length")).filter("of_length > 1")
-    alive = saved(
-        sketches.filter("count > 1").join(lengths, "length", "left_semi").select("length", "head", F.lit(True).alias("alive")),
-        "copy-candidates",
-    )
-    full = F.sha2(F.col("text"), 256)
-    few = alive.count() <= BROADCAST_GROUPS
-    marked = rows.join(F.broadcast(alive), ["length", "head"], "left") if few else rows.withColumn("alive", F.lit(True))
-    candidate = F.coalesce(F.col("alive"), F.lit(False))
-    hashed = saved(
-        marked.select(
-            "id",
-            F.monotonically_increasing_id().alias("row"),
-            candidate.alias("candidate"),
-            (full if digests else F.when(candidate, full)).alias("digest"),
-            *([F.when(candidate, F.xxhash64("text")).alias("mark")] if marks else []),
-        ),
-        "copy-digests",
-    )
-    groups = (
-        hashed.filter("candidate")
-        .groupBy("digest")
-        .agg(F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    )
-    copies = hashed.filter("candidate").join(groups, "digest").select(
+    rows = pick(docs, id_col, text_col).toDF("id", "text").select("id", F.octet_length(text).alias("length"), text.alias("text"))
+    start = F.substring("text", 1, PREFIX_CHARS).alias("start")
+    lengths = _shared(rows, ["length"], "copy-lengths")
+    heads = rows.select("length", start).join(lengths, "length", "left_semi").select("length", F.xxhash64("start").alias("head"))
+    heads = _shared(heads, ["length", "head"], "copy-heads")
+
+    rows = rows.withColumn("head", F.xxhash64(start))
+    digest = F.sha2(F.col("text"), 256).alias("digest")
+    mark = [F.xxhash64("text").alias("mark")] if marks else []
+    hashed = saved(rows.join(heads, ["length", "head"], "left_semi").select("id", F.monotonically_increasing_id().alias("row"), digest, *mark), "copy-digests")
+    groups = hashed.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    copies = hashed.join(groups, "digest").select(
         F.col("id").alias(id_col),
         F.col("keep.id").alias("keep_id"),
         "group_size",
@@ -70,12 +46,24 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "digest",
         *(["mark"] if marks else []),
     )
-    single = hashed.filter("not candidate").select(
-        F.col("id").alias(id_col), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest", *(["mark"] if marks else [])
+    # Digests come before the join, so that it moves no text.
+    rest = rows.select("id", "length", "head", digest if digests else F.lit(None).cast("string").alias("digest"))
+    single = rest.join(heads, ["length", "head"], "left_anti").select(
+        F.col("id").alias(id_col),
+        F.col("id").alias("keep_id"),
+        F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"),
+        "digest",
+        *([F.lit(None).cast("long").alias("mark")] if marks else []),
     )
     return copies.unionByName(single)
 
 
+def _shared(rows: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """The keys that several rows have."""
+    return saved(rows.groupBy(*keys).count().filter("count > 1").select(*keys), label)
+
+
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; of wholly equal rows one stays.
 

@@ -50,10 +50,23 @@ def test_one_row_of_each_text_stays(docs):
     assert sorted(r[0] for r in stay.collect()) == sorted(kept)
 
 
-def test_copies_without_broadcast(docs, monkeypatch):
+def test_copies_without_broadcast(spark, docs):
     few = sorted((r.doc_id, r.keep_id, r.kept) for r in exact_dedup.find_copies(docs).collect())
-    monkeypatch.setattr(exact_dedup, "BROADCAST_GROUPS", -1)
-    assert sorted((r.doc_id, r.keep_id, r.kept) for r in exact_dedup.find_copies(docs).collect()) == few
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted((r.doc_id, r.keep_id, r.kept) for r in exact_dedup.find_copies(docs).collect()) == few
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_texts_told_apart_early_are_not_hashed(spark):
+    """Made-up texts: one of its own length, two that differ at the start, two that differ behind it, and two equal ones."""
+    tail = "x" * 300
+    texts = ["short", "a" + tail, "b" + tail, tail + "yyya", tail + "yyyb", tail + "zz", tail + "zz"]
+    found = exact_dedup.find_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.digest} == {3, 4, 5, 6}
+    assert {r.doc_id: r.keep_id for r in found} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 6, 6: 6}
 
 
 def shares(sizes, weights, most):
