@@ -1,10 +1,11 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.sources.files import CORRUPT, SOURCE_FILE, declared_text_schema, read_source
 from sluice.sources.lines import corrupt_lines, parse_json_lines, scan_lines
-from sluice.sources.paths import list_data_files, stem_of
+from sluice.sources.paths import FileSystem, list_data_files, stem_of
 
 # Made-up landing lines covering every kind of line a file may hold.
 LINES = [
@@ -184,3 +185,26 @@ def test_keys_that_differ_by_case_are_two_columns(spark, tmp_dir):
 
     write(tmp_dir, "a.json", ['{"office": "x", "Office": 1}', '{"OFFICE": true}'])
     assert infer_types(spark, [f"file:{tmp_dir}/a.json"])[1].simpleString() == "struct<OFFICE:boolean,Office:bigint,office:string>"
+
+
+def test_local_files_are_moved_without_calls_into_the_jvm(spark, tmp_dir):
+    spark.range(3).selectExpr("cast(id as string) as value").coalesce(1).write.text(f"{tmp_dir}/made")
+    fs = FileSystem(spark, tmp_dir)
+    fs._fs = None
+    fs.mkdirs(f"{tmp_dir}/kept/a b")
+    part = next(e for e in fs.list(f"file://{tmp_dir}/made") if e.name.startswith("part-"))
+    fs.rename(part.path, f"{tmp_dir}/kept/a b/g[1].txt")
+    assert [(e.name, e.is_dir) for e in fs.list(f"{tmp_dir}/kept/a b")] == [("g[1].txt", False)]
+    assert os.path.exists(f"{tmp_dir}/kept/a b/.g[1].txt.crc")
+    with pytest.raises(OSError):
+        fs.rename(f"{tmp_dir}/made", f"{tmp_dir}/kept")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_dir}/kept/a b").collect()) == ["0", "1", "2"]
+
+
+def test_files_of_a_scan_are_listed_by_a_few_tasks_per_core(spark, tmp_dir):
+    for n in range(3):
+        with open(f"{tmp_dir}/{n}.json", "w") as out:
+            out.write('{"name":"Ana"}\n')
+    assert read_source(spark, tmp_dir)[0].count() == 3
+    tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    assert tasks <= max(32, 4 * spark.sparkContext.defaultParallelism)
