@@ -196,6 +196,8 @@ def test_local_files_are_moved_without_calls_into_the_jvm(spark, tmp_dir):
     fs.rename(part.path, f"{tmp_dir}/kept/a b/g[1].txt")
     assert [(e.name, e.is_dir) for e in fs.list(f"{tmp_dir}/kept/a b")] == [("g[1].txt", False)]
     assert os.path.exists(f"{tmp_dir}/kept/a b/.g[1].txt.crc")
+    fs.create_empty(f"{tmp_dir}/kept/none.json")
+    assert os.path.getsize(f"{tmp_dir}/kept/none.json") == 0
     with pytest.raises(OSError):
         fs.rename(f"{tmp_dir}/made", f"{tmp_dir}/kept")
     assert sorted(r.value for r in spark.read.text(f"{tmp_dir}/kept/a b").collect()) == ["0", "1", "2"]
