@@ -210,3 +210,13 @@ def test_files_of_a_scan_are_listed_by_a_few_tasks_per_core(spark, tmp_dir):
     assert read_source(spark, tmp_dir)[0].count() == 3
     tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
     assert tasks <= max(32, 4 * spark.sparkContext.defaultParallelism)
+
+
+def test_a_folder_is_scanned_by_one_path(spark, tmp_dir):
+    for name in ["a.json", "b c.json", "_a=b.json"]:
+        write(os.path.join(tmp_dir, "in é[1]"), name, ['{"name": "x"}'])
+    write(os.path.join(tmp_dir, "in é[1]", "k=1"), "c.json", ['{"name": "y", "other": 1}'])
+    df = read_source(spark, os.path.join(tmp_dir, "in é[1]"))[0]
+    assert df.columns == ["name", SOURCE_FILE]
+    assert sorted(map(tuple, df.collect())) == [("x", "a"), ("x", "b c")]
+    assert "(1 paths)" in df._jdf.queryExecution().executedPlan().toString()
