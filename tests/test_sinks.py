@@ -110,3 +110,10 @@ def test_rows_of_an_unvalidated_source_are_all_accepted(spark, tmp_dir):
     df = spark.createDataFrame([("f", "a", ["x: es nula"])], "source_file string, name string, arraycoderrorbyfield array<string>")
     written = write_targets(spark, [df], [Target(f"{tmp_dir}/ok", "OK"), Target(f"{tmp_dir}/ko", "KO")], validated=False)
     assert [(w.stem, w.status) for w in written] == [("f", "OK")]
+
+
+def test_files_of_a_stem_have_no_checksum_files(spark, tmp_dir):
+    # Spark's writers add a checksum file to each, and start processes to set permissions of both.
+    write_targets(spark, [frame(spark, [*ROWS, ("50% é", "Flo", "9", "X")])], [Target(f"{tmp_dir}/ok", "OK", "JSON", "OVERWRITE")])
+    found = {stem: os.listdir(folder.removeprefix("file:")) for stem, folder in stem_folders(spark, f"{tmp_dir}/ok")}
+    assert {stem: len(names) for stem, names in found.items()} == {"50% é": 1, "a": 1, "b c": 1, "g[1]": 1}
