@@ -35,6 +35,8 @@ BPE, UNIGRAM = "bpe", "unigram"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Encoded words that a worker remembers before it forgets those that it has not met again for as long.
 KEPT_WORDS = 100_000
+#: Text encoded at once. Its words are Python strings, which take about fifteen times the text's size.
+SLICE_BYTES = 1 << 20
 #: Remembered answers on whether two pieces can stand side by side.
 KEPT_PAIRS = 250_000
 #: Added to the lowest score for a character that the vocabulary lacks, as SentencePiece does.
@@ -187,7 +189,7 @@ def _encoder(model: bytes, kind: str) -> Callable[[Iterator[pa.RecordBatch]], It
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _tokenizer(model, kind)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 texts = part.column("text").to_pylist()
                 ids = own.encode(texts)
                 same = [own.decode(i) == t.replace(MARK, " ") for i, t in zip(ids, texts)]

@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import language, private_data, subwords, vector_dedup, warc
@@ -97,6 +99,19 @@ def test_pieces_equal_the_library(spark):
     assert {r.doc_id: r.text for r in subwords.decode_pieces(coded).collect()} == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
 
 
+def test_encoding_holds_few_words_at_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL_FILE), "rb") as f:
+        encode = subwords._encoder(f.read(), subwords.BPE)
+    batch = pa.record_batch([pa.array(range(40)), pa.array(["some plain words " * 6000] * 40)], ["id", "text"])
+    list(encode(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in encode(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 40
+    assert peak < 8 * batch.nbytes
+
+
 def test_unigram_pieces_have_the_best_total_score():
     pieces = {"▁": (1, -3.0), "a": (2, -2.0), "b": (3, -2.5), "ab": (4, -3.0), "▁a": (5, -3.5), "bab": (6, -4.0), "▁ab": (7, -6.5)}
     scores = {p: s for p, (_, s) in pieces.items()}
