@@ -223,3 +223,19 @@ def test_schema_scope_file_types_each_file_alone(spark, base):
     assert found["SOURCE"] == {"monday": ["p1", "p5"], "numbers": ["half"]}
     lines = "".join(r.line for r in read_output_lines(spark, f"{base}/FILE/good").collect())
     assert '"kilos":48.5' in lines and '"kilos":"12.9"' in lines
+
+
+def test_shared_source_is_parsed_once(spark, base):
+    cache, doc = SchemaCache(spark, base), parcels(sinks=[])
+    plan, _ = check_document(doc, cache)
+
+    def rows():
+        found = source_rows(run_dataflows(spark, doc, base, write=False, columns_of=cache), "parcels")
+        return sorted((r.code or "", r.status) for r in found.select("code", "status").collect())
+
+    with cache.kept([*plan.sources, *plan.sources]):
+        first = rows()
+        # Parsed again, the file would give one row.
+        lay(base, "in/parcels/monday.json", PARCELS[:1])
+        assert len(first) == len(PARCELS) and rows() == first
+    assert not cache.frames(plan.sources[0])[0].is_cached
